@@ -12,3 +12,11 @@ Subpackages:
 """
 
 __version__ = "0.1.0"
+
+import sys as _sys
+
+from pyspark import cloudpickle as _cloudpickle
+
+# Functions that run inside Spark tasks (mapInPandas kernels, pandas UDFs) are
+# shipped by value, so executors need no copy of this package installed.
+_cloudpickle.register_pickle_by_value(_sys.modules[__name__])

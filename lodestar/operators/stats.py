@@ -12,33 +12,33 @@ def pearson_pairs(df: DataFrame, cols: list[str], diagonal: bool = True,
                   names: tuple[str, str] = ("col_a", "col_b"), value: str = "r") -> DataFrame:
     """Pearson r for every ordered pair of ``cols``, each over rows where both are present.
 
-    One aggregation pass computes the co-moments of every unordered pair
-    (``regr_sxx``/``regr_syy``/``regr_sxy`` skip rows with a NULL on either
-    side). r is NULL when either side has no spread there. The long output is
-    built from that single row by ``stack``, so there is no second scan.
+    Each row emits one (a, b, x, y) entry per unordered pair in a map-side
+    ``inline``; one ``groupBy(a, b)`` with ``regr_sxx``/``regr_syy``/``regr_sxy``
+    (which skip rows with a NULL on either side) then reduces each partition to
+    at most k(k-1)/2 groups before the shuffle. r is NULL when either side has
+    no spread there.
     """
-    aggs = []
-    pairs = list(combinations(range(len(cols)), 2))
-    for i, j in pairs:
-        a, b = F.col(cols[i]).cast("double"), F.col(cols[j]).cast("double")
-        aggs += [F.regr_sxy(b, a).alias(f"sxy_{i}_{j}"), F.regr_sxx(b, a).alias(f"sxx_{i}_{j}"),
-                 F.regr_syy(b, a).alias(f"syy_{i}_{j}")]
-    if diagonal:
-        for i, c in enumerate(cols):
-            aggs.append(F.var_pop(F.col(c).cast("double")).alias(f"var_{i}"))
-    moments = df.agg(*aggs)
-    rows = []
-    for i, j in pairs:
-        sxy, sxx, syy = (F.col(f"{p}_{i}_{j}") for p in ("sxy", "sxx", "syy"))
-        r = F.when((sxx > 0) & (syy > 0), sxy / F.sqrt(sxx * syy))
-        rows.append((cols[i], cols[j], r))
-        rows.append((cols[j], cols[i], r))
+    pairs = list(combinations(cols, 2))
+    a_name, b_name = names
+    if pairs:
+        entries = F.array(*[F.struct(F.lit(a).alias("a"), F.lit(b).alias("b"),
+                                     F.col(a).cast("double").alias("x"), F.col(b).cast("double").alias("y"))
+                            for a, b in pairs])
+        mom = df.select(F.inline(entries)).groupBy("a", "b").agg(
+            F.regr_sxy("y", "x").alias("sxy"), F.regr_sxx("y", "x").alias("sxx"), F.regr_syy("y", "x").alias("syy"))
+        r = F.when((F.col("sxx") > 0) & (F.col("syy") > 0), F.col("sxy") / F.sqrt(F.col("sxx") * F.col("syy")))
+        both = mom.select(F.inline(F.array(
+            F.struct(F.col("a").alias(a_name), F.col("b").alias(b_name), r.alias(value)),
+            F.struct(F.col("b").alias(a_name), F.col("a").alias(b_name), r.alias(value)))))
+    else:
+        both = None
     if diagonal:
-        for i, c in enumerate(cols):
-            rows.append((c, c, F.when(F.col(f"var_{i}") > 0, F.lit(1.0))))
-    structs = [F.struct(F.lit(a).alias(names[0]), F.lit(b).alias(names[1]),
-                        r.cast("double").alias(value)) for a, b, r in rows]
-    return moments.select(F.inline(F.array(*structs)))
+        one = df.agg(*[F.var_pop(F.col(c).cast("double")).alias(f"var_{i}") for i, c in enumerate(cols)])
+        diag = one.select(F.inline(F.array(*[
+            F.struct(F.lit(c).alias(a_name), F.lit(c).alias(b_name),
+                     F.when(F.col(f"var_{i}") > 0, F.lit(1.0)).alias(value)) for i, c in enumerate(cols)])))
+        both = diag if both is None else both.unionByName(diag)
+    return both
 
 
 def exact_quantiles(values: Column, probs: list[float]) -> Column:

@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lodestar.operators import forecasters as fcs
 from lodestar.operators import series as ser
 from lodestar.operators import series_models as sm
 from lodestar.operators.relational import dense_index
@@ -271,3 +272,35 @@ den AS (SELECT series_id, sum(d * d) AS den FROM c GROUP BY series_id)
 SELECT num.series_id, CAST(num.lag AS INTEGER) AS lag, CASE WHEN den > 0 THEN num / den END AS acf
 FROM num JOIN den ON den.series_id = num.series_id
 """
+
+
+# -- model forecasts and their report ---------------------------------------------
+
+def _scored_forecasts(fc: DataFrame) -> DataFrame:
+    """Per series: sum of |e|/(|y|+|f|), points and MASE of a forecast column against test_values."""
+    f = F.slice("forecast", 1, F.size("test_values"))
+    ae = F.zip_with("test_values", f, ser.abs_pct)
+    m = ser.period()
+    scale = ser.mase_scale(F.col("train_values"), m)
+    mean_abs = ser.array_mean(F.zip_with("test_values", f, lambda y, g: F.abs(y - g)))
+    return fc.where(F.col("forecast").isNotNull()).select(
+        "series_id", "frequency", "category",
+        ser.array_sum(ae).alias("sum_ae"), F.size("test_values").alias("points"),
+        F.when(scale > 0, F.lit(100.0) * mean_abs / scale).alias("mase"))
+
+
+def basis_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trend-then-Fourier block forecast of each series' horizon, with its sMAPE against the test values."""
+    fc = fcs.basis_forecast(_panel(spark, data_dir))
+    f = F.slice("forecast", 1, F.size("test_values"))
+    return fc.select("series_id", "frequency", "forecast",
+                     (F.lit(200.0) * ser.array_mean(F.zip_with("test_values", f, ser.abs_pct))).alias("smape"))
+
+
+def hybrid_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    return fcs.hybrid_forecast(_panel(spark, data_dir)).select("series_id", "frequency", "category", "forecast")
+
+
+def forecast_panel_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """sMAPE and MASE per category and overall of the hybrid forecasts against the test values."""
+    return score_report(_scored_forecasts(fcs.hybrid_forecast(_panel(spark, data_dir))))

@@ -100,3 +100,25 @@ def test_arima_recovers_ar_coefficient():
         y[t] = 0.6 * y[t - 1] + rng.normal()
     ar, ma, c, f = sm.arima_fit_forecast(y + 50, 1, 0, 0, 3)
     assert ar[0] == pytest.approx(0.6, abs=0.05)
+
+
+def test_basis_matrix_reproduces_a_quadratic():
+    from lodestar.operators.forecasters import basis_matrix
+    b, h = 12, 6
+    t = np.arange(b + h) / (b + h)
+    y = 3 + 2 * t - 5 * t ** 2
+    assert basis_matrix(b, h, 1) @ y[:b] == pytest.approx(y[b:], abs=1e-9)
+
+
+def test_basis_matrix_reproduces_a_season():
+    from lodestar.operators.forecasters import basis_matrix
+    b, h, m = 24, 12, 12
+    t = np.arange(b + h)
+    y = 10 + np.sin(2 * np.pi * t / m)
+    assert basis_matrix(b, h, m) @ y[:b] == pytest.approx(y[b:], abs=1e-6)
+
+
+def test_hybrid_beats_seasonal_naive(spark, sf001):
+    hybrid = {r.category: r for r in fc.forecast_panel_report(spark, sf001).collect()}
+    naive = {r.category: r for r in fc.forecast_report(spark, sf001).collect()}
+    assert hybrid["Overall"].smape < naive["Overall"].smape
