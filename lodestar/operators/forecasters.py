@@ -1,8 +1,8 @@
 """Forecasters over the series panel.
 
-* :func:`basis_forecast` -- a polynomial block, then a Fourier block on its
-  residual, each fitted by least squares to the last window. Both blocks are
-  linear in the window, so together they are one (H x B) matrix per
+* :func:`basis_forecast` -- a polynomial block and a Fourier block fitted
+  together by least squares to the last window. The fit is linear in the
+  window, so it is one (H x B) matrix per
   frequency; the small matrices are computed once and joined as a broadcast
   table of six rows, and the forecast is a JVM-side dot product.
 * :func:`hybrid_forecast` -- per-series multiplicative smoothing with rates
@@ -28,25 +28,25 @@ INPUT_WIDTH = {"Yearly": 4, "Quarterly": 4, "Monthly": 12, "Weekly": 1, "Daily":
 # -- polynomial then Fourier basis -------------------------------------------------
 
 def basis_matrix(b: int, h: int, period: int, trend: int = 2, fourier: int = 8) -> np.ndarray:
-    """The (h x b) map from a window of b values to h forecasts."""
+    """The (h x b) map from a window of b values to h forecasts.
+
+    The polynomial block (degree ``trend`` in t / (b + h)) and the Fourier block
+    (harmonics of ``period``, all-zero columns dropped) are fitted together by
+    least squares on the window and extended over the horizon. Fitting them
+    together is exact for any trend-plus-season window, where fitting the
+    trend first would let it absorb part of the season.
+    """
     t = np.arange(b + h, dtype=float)
     tau = t / (b + h)
-    V = np.column_stack([tau ** k for k in range(trend + 1)])
-    Vb, Vf = V[:b], V[b:]
-    Pb = np.linalg.pinv(Vb)
-    M = Vf @ Pb
-    resid = np.eye(b) - Vb @ Pb
+    cols = [tau ** k for k in range(trend + 1)]
     if period > 1:
-        cols = []
         for k in range(1, min(fourier, period // 2) + 1):
             for fn in (np.cos, np.sin):
                 c = fn(2 * np.pi * k * t / period)
                 if np.abs(c[:b]).max() > 1e-9:
                     cols.append(c)
-        if cols:
-            Fm = np.column_stack(cols)
-            M = M + Fm[b:] @ np.linalg.pinv(Fm[:b]) @ resid
-    return M
+    V = np.column_stack(cols)
+    return V[b:] @ np.linalg.pinv(V[:b])
 
 
 def basis_forecast(panel: DataFrame, lookback: dict | None = None, trend: int = 2,
