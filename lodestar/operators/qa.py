@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -39,3 +41,146 @@ def valid_rows(annotated: DataFrame) -> DataFrame:
 def reject_counts(annotated: DataFrame) -> DataFrame:
     return annotated.groupBy("batch").agg(F.count_if(F.col("reason").isNull()).alias("kept"),
                                           F.count_if(F.col("reason").isNotNull()).alias("rejected"))
+
+
+def _tokens(c: Column) -> Column:
+    return F.regexp_extract_all(c, F.lit("\\S+"), 0)
+
+
+def examples(valid: DataFrame) -> DataFrame:
+    """Distinct valid rows with an id, context tokens, question tokens and the answer's token span."""
+    d = valid.dropDuplicates()
+    eid = F.xxhash64("batch", "question", "context", "answer", "answer_start")
+    prefix = F.substring("context", 1, F.coalesce(F.col("answer_start"), F.lit(0)))
+    in_token = (F.coalesce(F.col("answer_start"), F.lit(0)) > 0) & ~prefix.rlike("\\s$") & (F.length(prefix) > 0)
+    start_tok = F.size(_tokens(prefix)) - F.when(in_token, 1).otherwise(0)
+    n_ans = F.size(_tokens(F.coalesce(F.col("answer"), F.lit(""))))
+    has = ~F.col("is_impossible") & (n_ans > 0)
+    return d.select(eid.alias("example_id"), "batch", "question", "context", "answer", "is_impossible",
+                    _tokens("question").alias("q_tokens"), _tokens("context").alias("c_tokens"),
+                    F.when(has, start_tok).alias("ans_start"), F.when(has, start_tok + n_ans - 1).alias("ans_end"))
+
+
+def context_windows(ex: DataFrame, max_len: int = 384, stride: int = 128, max_query: int = 64) -> DataFrame:
+    """Each truncated question with overlapping windows of its context tokens.
+
+    A window holds ``max_len - len(question) - 3`` context tokens; windows start
+    every ``stride`` tokens until one reaches the end of the context. The
+    answer's token span is given relative to the window when it lies inside.
+    """
+    q = F.slice("q_tokens", 1, max_query)
+    budget = F.lit(max_len) - F.size(q) - 3
+    n = F.size("c_tokens")
+    count = F.when(n <= budget, 1).otherwise(F.ceil((n - budget) / F.lit(stride)).cast("int") + 1)
+    w = ex.select("example_id", q.alias("question_tokens"), "c_tokens", budget.alias("budget"), "ans_start",
+                  "ans_end", F.explode(F.sequence(F.lit(0), count - 1)).alias("window_no"))
+    start = F.col("window_no") * stride
+    inside = (F.col("ans_start") >= start) & (F.col("ans_end") < start + F.col("budget"))
+    return w.select("example_id", F.col("window_no").cast("int"), start.cast("int").alias("token_start"),
+                    "question_tokens", F.slice("c_tokens", start + 1, F.col("budget")).alias("context_tokens"),
+                    F.when(inside, F.col("ans_start") - start).cast("int").alias("answer_start_token"),
+                    F.when(inside, F.col("ans_end") - start).cast("int").alias("answer_end_token"))
+
+
+def lexical_scores(windows: DataFrame, reach: int = 3) -> DataFrame:
+    """A deterministic stand-in scorer: start and end scores from question words near each token.
+
+    start[i] counts distinct lower-cased question words among the ``reach``
+    tokens before i; end[i] among the ``reach`` tokens after i. Null score is 1.
+    """
+    qset = F.array_distinct(F.transform("question_tokens", lambda t: F.lower(t)))
+    low = F.transform("context_tokens", lambda t: F.lower(t))
+    n = F.size("context_tokens")
+    idx = F.when(n > 0, F.sequence(F.lit(0), n - 1)).otherwise(F.array().cast("array<int>"))
+
+    def near(i, lo, ln):
+        return F.size(F.array_intersect(F.slice(F.col("low"), F.greatest(i + lo + 1, F.lit(1)), ln), F.col("qset"))) \
+            .cast("double")
+
+    base = windows.select("*", qset.alias("qset"), low.alias("low"), idx.alias("idx"))
+    return base.select("example_id", "window_no", "token_start", "context_tokens",
+                       F.transform("idx", lambda i: near(i, F.lit(-reach), F.least(i, F.lit(reach)))).alias("start_scores"),
+                       F.transform("idx", lambda i: near(i, F.lit(1), F.lit(reach))).alias("end_scores"),
+                       F.lit(1.0).alias("null_score"))
+
+
+def _window_best(start_scores, end_scores, max_answer):
+    """Best (score, s, e) of one window: max over s of start[s] + max(end[s .. s + max_answer - 1])."""
+    st = np.asarray(start_scores, dtype=float)
+    en = np.asarray(end_scores, dtype=float)
+    n = len(st)
+    if n == 0:
+        return None
+    padded = np.concatenate([en, np.full(max_answer - 1, -np.inf)])
+    windows = np.lib.stride_tricks.sliding_window_view(padded, max_answer)[:n]
+    off = windows.argmax(axis=1)
+    total = st + windows[np.arange(n), off]
+    s_best = int(total.argmax())
+    return float(total[s_best]), s_best, s_best + int(off[s_best])
+
+
+def best_span(scores: DataFrame, max_answer: int = 30, null_threshold: float = 0.0) -> DataFrame:
+    """Highest start + end score over all windows of a question (end within ``max_answer`` tokens);
+    no answer when the null score beats it by more than ``null_threshold``.
+
+    Each window's best span is a vectorised sliding maximum over its scores
+    (Arrow batches of windows); the best window per question is one ``max_by``.
+    """
+    def run(batches):
+        for pdf in batches:
+            rows = []
+            for eid, ts, toks, ns, ss, es in zip(pdf["example_id"], pdf["token_start"], pdf["context_tokens"],
+                                                 pdf["null_score"], pdf["start_scores"], pdf["end_scores"]):
+                b = _window_best(ss, es, max_answer)
+                if b is None:
+                    continue
+                sc, a, e = b
+                rows.append((eid, float(ns), sc, " ".join(toks[a:e + 1]), int(ts) + a, int(ts) + e))
+            yield pd.DataFrame(rows, columns=["example_id", "null_score", "score", "text", "start_token",
+                                              "end_token"])
+
+    per_window = scores.select("example_id", "token_start", "context_tokens", "null_score", "start_scores",
+                               "end_scores").mapInPandas(
+        run, "example_id long, null_score double, score double, text string, start_token int, end_token int")
+    best = per_window.groupBy("example_id").agg(
+        F.max_by(F.struct("score", "text", "start_token", "end_token"),
+                 F.struct("score", (-F.col("start_token")).alias("neg_start"))).alias("b"),
+        F.max("null_score").alias("null_score"))
+    no_answer = F.col("null_score") - F.col("b.score") > F.lit(null_threshold)
+    return best.select("example_id", F.col("b.score").alias("score"), "null_score",
+                       F.when(no_answer, F.lit("")).otherwise(F.col("b.text")).alias("prediction"),
+                       F.when(~no_answer, F.col("b.start_token")).alias("start_token"),
+                       F.when(~no_answer, F.col("b.end_token")).alias("end_token"))
+
+
+ARTICLES = ["a", "an", "the"]
+PUNCT_RE = "[!\"#$%&'()*+,\\-./:;<=>?@\\[\\\\\\]^_`{|}~]"
+
+
+def normalize_answer(c: Column) -> Column:
+    """Lower case, punctuation and the articles a/an/the removed, white space collapsed, as tokens."""
+    x = F.regexp_replace(F.lower(c), PUNCT_RE, "")
+    x = F.regexp_replace(x, "\\b(a|an|the)\\b", " ")
+    toks = F.split(F.trim(F.regexp_replace(x, "\\s+", " ")), " ")
+    return F.filter(toks, lambda t: t != "")
+
+
+def qa_metrics(predicted: DataFrame, gold: DataFrame) -> DataFrame:
+    """Exact match and token F1 (percent), overall and for answerable and unanswerable questions."""
+    j = gold.join(predicted, "example_id", "inner")
+    p = normalize_answer(F.coalesce("prediction", F.lit("")))
+    g = normalize_answer(F.when(F.col("is_impossible"), F.lit("")).otherwise(F.coalesce("answer", F.lit(""))))
+    j = j.select("is_impossible", p.alias("p"), g.alias("g"))
+    common = F.aggregate(F.transform(F.array_distinct("p"), lambda t: F.least(
+        F.size(F.filter("p", lambda x: x == t)), F.size(F.filter("g", lambda x: x == t)))), F.lit(0), lambda a, v: a + v)
+    em = (F.col("p") == F.col("g")).cast("double")
+    prec = common / F.size("p")
+    rec = common / F.size("g")
+    f1 = (F.when((F.size("p") == 0) | (F.size("g") == 0), em)
+          .when(common == 0, F.lit(0.0)).otherwise(2 * prec * rec / (prec + rec)))
+    scored = j.select(F.when(F.col("is_impossible"), "unanswerable").otherwise("answerable").alias("subset"),
+                      em.alias("em"), f1.alias("f1"))
+    agg = scored.rollup("subset").agg((F.avg("em") * 100).alias("exact"), (F.avg("f1") * 100).alias("f1"),
+                                      F.count(F.lit(1)).alias("questions"), F.grouping("subset").alias("gr"))
+    return agg.select(F.when(F.col("gr") == 1, "overall").otherwise(F.col("subset")).alias("subset"),
+                      "exact", "f1", "questions")
