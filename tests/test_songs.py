@@ -89,3 +89,31 @@ def test_ngram_vocabulary_matches_python(spark, sf001):
         docs.update(grams)
     got = {r.ngram: r.documents for r in songs.ngram_vocabulary(spark, sf001).collect()}
     assert got == dict(docs)
+
+
+def test_sentiment_rules(spark):
+    from pyspark.sql import functions as F
+    from lodestar.operators.sentiment import with_sentiment
+    lex = {"good": 2.0, "bad": -2.0}  # made-up lexicon for the test
+    texts = ["good", "not good", "very good", "GOOD day", "good but bad", "good!!", "nothing here"]
+    df = spark.createDataFrame([(t,) for t in texts], "t string")
+    rows = [r.s for r in with_sentiment(df, "t", lex).collect()]
+    comp = [r.compound for r in rows]
+    assert comp[0] == pytest.approx(2 / (4 + 15) ** 0.5)
+    assert comp[1] < 0 and comp[2] > comp[0] and comp[3] > comp[0]
+    assert comp[4] < 0  # "bad" after "but" outweighs "good" before it
+    assert comp[5] > comp[0]
+    assert comp[6] == 0 and rows[6].neu == 1.0
+
+
+def test_sentiment_mix_labels(spark):
+    from lodestar.operators.sentiment import sentiment_mix
+    scores = spark.createDataFrame([(0.5,), (0.51,), (-0.5,)], "compound double")
+    got = {r.label: r.lyrics for r in sentiment_mix(scores).collect()}
+    assert got == {"Neu": 2, "Pos": 1}
+
+
+def test_chart_model_runs(spark, sf001):
+    out = songs.lyrics_popularity_model(spark, sf001)
+    tracks = spark.read.parquet(f"{sf001}/tracks.parquet")
+    assert out.count() == tracks.count()
