@@ -319,3 +319,91 @@ def arima_forecasts(panel: DataFrame, orders: dict | None = None) -> DataFrame:
     return panel.select("series_id", "frequency", "train_values", "test_values").mapInPandas(
         run, "series_id string, frequency string, ar array<double>, ma array<double>, constant double, "
              "forecast array<double>")
+
+
+# -- Gaussian process with a spectral-mixture kernel ----------------------------------
+
+def _sm_parts(tau, logw, logmu, logv):
+    w, mu, v = np.exp(logw), np.exp(logmu), np.exp(logv)
+    E = np.exp(-2 * np.pi ** 2 * tau[None] ** 2 * v[:, None, None])
+    ang = 2 * np.pi * tau[None] * mu[:, None, None]
+    return w, mu, v, E, np.cos(ang), np.sin(ang)
+
+
+def gp_fit_forecast(y: np.ndarray, h: int, period: int, mixtures: int = 4, max_points: int = 200,
+                    steps: int = 100, lr: float = 0.1):
+    """Fit a constant-mean spectral-mixture GP to the last ``max_points`` values; forecast h steps.
+
+    The negative log marginal likelihood is minimised by Adam with analytic
+    gradients. Returns the forecast mean and the 95% band, in the series' units.
+    """
+    y = np.asarray(y, dtype=float)[-max_points:]
+    n = len(y)
+    if n < 4:
+        return None
+    loc, scale = y.mean(), y.std() or 1.0
+    z = (y - loc) / scale
+    t = np.arange(n, dtype=float) / n
+    tau = t[:, None] - t[None, :]
+    init_mu = [n / period if period > 1 else 1.0, 1.0, n / 8.0, n / 3.0][:mixtures]
+    init_mu += [float(k + 2) for k in range(mixtures - len(init_mu))]
+    theta = {"logw": np.log(np.full(mixtures, 1.0 / mixtures)), "logmu": np.log(np.array(init_mu)),
+             "logv": np.log(np.full(mixtures, 1.0)), "lognoise": np.array(np.log(0.1)), "c": np.array(0.0)}
+    m = {k: np.zeros_like(v) for k, v in theta.items()}
+    s = {k: np.zeros_like(v) for k, v in theta.items()}
+    for step in range(1, steps + 1):
+        w, mu, v, E, C, S = _sm_parts(tau, theta["logw"], theta["logmu"], theta["logv"])
+        noise = np.exp(theta["lognoise"])
+        K = (w[:, None, None] * E * C).sum(0) + (noise + 1e-6) * np.eye(n)
+        try:
+            Kinv = np.linalg.inv(K)
+        except np.linalg.LinAlgError:
+            break
+        alpha = Kinv @ (z - theta["c"])
+        W = np.outer(alpha, alpha) - Kinv
+        g = {
+            "logw": np.array([-0.5 * (W * (w[q] * E[q] * C[q])).sum() for q in range(mixtures)]),
+            "logv": np.array([-0.5 * (W * (w[q] * E[q] * C[q] * (-2 * np.pi ** 2 * tau ** 2 * v[q]))).sum()
+                              for q in range(mixtures)]),
+            "logmu": np.array([-0.5 * (W * (w[q] * E[q] * (-S[q]) * (2 * np.pi * tau * mu[q]))).sum()
+                               for q in range(mixtures)]),
+            "lognoise": np.array(-0.5 * np.trace(W) * noise),
+            "c": np.array(-alpha.sum()),
+        }
+        for k in theta:
+            m[k] = 0.9 * m[k] + 0.1 * g[k]
+            s[k] = 0.999 * s[k] + 0.001 * g[k] ** 2
+            theta[k] = theta[k] - lr * (m[k] / (1 - 0.9 ** step)) / (np.sqrt(s[k] / (1 - 0.999 ** step)) + 1e-8)
+    w, mu, v = np.exp(theta["logw"]), np.exp(theta["logmu"]), np.exp(theta["logv"])
+    noise = np.exp(theta["lognoise"])
+    _, _, _, E, C, _ = _sm_parts(tau, theta["logw"], theta["logmu"], theta["logv"])
+    K = (w[:, None, None] * E * C).sum(0) + (noise + 1e-6) * np.eye(n)
+    ts = (n + np.arange(h, dtype=float)) / n
+    taus = ts[:, None] - t[None, :]
+    _, _, _, Es, Cs, _ = _sm_parts(taus, theta["logw"], theta["logmu"], theta["logv"])
+    Ks = (w[:, None, None] * Es * Cs).sum(0)
+    try:
+        sol = np.linalg.solve(K, np.column_stack([z - theta["c"], Ks.T]))
+    except np.linalg.LinAlgError:
+        return None
+    mean = theta["c"] + Ks @ sol[:, 0]
+    var = np.maximum(w.sum() + noise - np.einsum("ij,ji->i", Ks, sol[:, 1:]), 1e-12)
+    sd = np.sqrt(var)
+    def to_units(a):
+        return (a * scale + loc).tolist()
+
+    return to_units(mean), to_units(mean - 1.96 * sd), to_units(mean + 1.96 * sd)
+
+
+def gp_forecasts(panel: DataFrame, mixtures: int = 4, max_points: int = 200, steps: int = 100) -> DataFrame:
+    def run(batches):
+        for pdf in batches:
+            rows = []
+            for sid, fq, y, test in zip(pdf["series_id"], pdf["frequency"], pdf["train_values"], pdf["test_values"]):
+                m, _ = PRESETS.get(fq, (1, len(test)))
+                r = gp_fit_forecast(np.asarray(y, dtype=float), len(test), m, mixtures, max_points, steps)
+                rows.append((sid, fq) + (r if r else (None, None, None)))
+            yield pd.DataFrame(rows, columns=["series_id", "frequency", "mean", "lower", "upper"])
+
+    return panel.select("series_id", "frequency", "train_values", "test_values").mapInPandas(
+        run, "series_id string, frequency string, mean array<double>, lower array<double>, upper array<double>")

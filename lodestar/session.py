@@ -16,6 +16,11 @@ DEFAULT_CONF = {
     # Partition overwrites replace only the partitions a job writes, so a
     # rerun of a partitioned job rewrites the same rows and nothing else.
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
+    # Spark already runs one task per core; per-task NumPy work on small matrices is
+    # fastest with single-threaded BLAS in each Python worker.
+    "spark.executorEnv.OPENBLAS_NUM_THREADS": "1",
+    "spark.executorEnv.OMP_NUM_THREADS": "1",
+    "spark.executorEnv.MKL_NUM_THREADS": "1",
 }
 
 

@@ -122,3 +122,17 @@ def test_hybrid_beats_seasonal_naive(spark, sf001):
     hybrid = {r.category: r for r in fc.forecast_panel_report(spark, sf001).collect()}
     naive = {r.category: r for r in fc.forecast_report(spark, sf001).collect()}
     assert hybrid["Overall"].smape < naive["Overall"].smape
+
+
+def test_gp_forecast_beats_naive_on_a_season():
+    t = np.arange(240)
+    y = 50 + 10 * np.sin(2 * np.pi * t / 12) + np.random.default_rng(0).normal(0, 1, 240)
+    mean, lo, hi = sm.gp_fit_forecast(y[:-12], 12, 12)
+    truth = y[-12:]
+    assert np.mean(np.abs(np.array(mean) - truth)) < np.mean(np.abs(y[-24:-12] - truth))
+    assert np.mean((np.array(lo) <= truth) & (truth <= np.array(hi))) >= 0.75
+
+
+def test_gp_job_runs(spark, sf001):
+    out = fc.gp_forecast(spark, sf001, steps=5).collect()
+    assert out and all(r.mean is None or len(r.mean) == len(r.lower) for r in out)

@@ -60,3 +60,25 @@ def test_window_best_matches_brute_force():
         best = max((st[s] + en[e], s, e) for s in range(n) for e in range(s, min(n, s + 7)))
         got = qa._window_best(st, en, 7)
         assert got[0] == pytest.approx(best[0]) and got[1] == best[1] and got[2] == best[2]
+
+
+def test_pretraining_unmasking_restores_input(spark, sf001):
+    from lodestar.plans import papers as pl
+    ex = pl.pretraining_examples(spark, sf001, copies=2).collect()
+    assert ex
+    sents = pl.split_sentences(spark, sf001).collect()
+    words = {}
+    for r in sents:
+        words.setdefault(r.paper_id, set()).update(r.sentence.split())
+    for r in ex:
+        toks = list(r.tokens)
+        for p, lab in zip(r.mask_positions, r.mask_labels):
+            toks[p] = lab
+        assert set(toks) <= words[r.doc_id]
+        assert len(toks) <= 512 - 3
+        assert 0 < len(r.mask_positions) <= 20
+    again = pl.pretraining_examples(spark, sf001, copies=2).collect()
+    def key(r):
+        return (r.doc_id, r.copy, r.example_no)
+
+    assert sorted(ex, key=key) == sorted(again, key=key)
