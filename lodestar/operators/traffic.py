@@ -31,8 +31,14 @@ WEATHER_COLUMNS = [c for _, c in WEATHER_MEASURES]
 
 
 def distinct_hours(hours: DataFrame) -> DataFrame:
-    """Drop exact repeated deliveries (every column equal)."""
-    return hours.dropDuplicates()
+    """Drop exact repeated deliveries (every column equal).
+
+    Rows are hash-partitioned on (station_id, trip_date) first: copies share
+    those values, so removing them needs no further exchange, and the per-day
+    aggregations that follow reuse the same partitioning. Spreading by date
+    also keeps a station with a third of all rows over many tasks.
+    """
+    return hours.repartition("station_id", "trip_date").dropDuplicates()
 
 
 def _arrivals_sum():

@@ -82,3 +82,18 @@ def test_pretraining_unmasking_restores_input(spark, sf001):
         return (r.doc_id, r.copy, r.example_no)
 
     assert sorted(ex, key=key) == sorted(again, key=key)
+
+
+def test_unigram_em_does_not_lower_likelihood(spark):
+    from lodestar.operators import subword as sw
+    words = spark.createDataFrame([("▁lower", 5), ("▁lowest", 3), ("▁newer", 4), ("▁new", 6), ("▁wider", 2)],
+                                  "word string, n long")
+    _, history = sw.train_unigram(words, size=1000, rounds=4, max_steps=1)
+    assert all(b >= a - 1e-9 for a, b in zip(history, history[1:]))
+
+
+def test_subword_vocabulary_job(spark, sf001):
+    from lodestar.plans import papers as pl
+    vocab = pl.subword_vocabulary(spark, sf001, size=300).orderBy("id").collect()
+    assert [r.piece for r in vocab[:2]] == ["<pad>", "<unk>"]
+    assert len(vocab) <= 300 and len({r.piece for r in vocab}) == len(vocab)
