@@ -335,7 +335,8 @@ def gp_fit_forecast(y: np.ndarray, h: int, period: int, mixtures: int = 4, max_p
     """Fit a constant-mean spectral-mixture GP to the last ``max_points`` values; forecast h steps.
 
     The negative log marginal likelihood is minimised by Adam with analytic
-    gradients. Returns the forecast mean and the 95% band, in the series' units.
+    gradients; the parameters of the step with the lowest value are kept, and
+    the noise variance is floored so the Cholesky factor stays well posed. Returns the forecast mean and the 95% band, in the series' units.
     """
     y = np.asarray(y, dtype=float)[-max_points:]
     n = len(y)
@@ -351,15 +352,22 @@ def gp_fit_forecast(y: np.ndarray, h: int, period: int, mixtures: int = 4, max_p
              "logv": np.log(np.full(mixtures, 1.0)), "lognoise": np.array(np.log(0.1)), "c": np.array(0.0)}
     m = {k: np.zeros_like(v) for k, v in theta.items()}
     s = {k: np.zeros_like(v) for k, v in theta.items()}
+    best, best_nll = {k: v.copy() for k, v in theta.items()}, np.inf
+    eye = np.eye(n)
     for step in range(1, steps + 1):
         w, mu, v, E, C, S = _sm_parts(tau, theta["logw"], theta["logmu"], theta["logv"])
         noise = np.exp(theta["lognoise"])
-        K = (w[:, None, None] * E * C).sum(0) + (noise + 1e-6) * np.eye(n)
+        K = (w[:, None, None] * E * C).sum(0) + (noise + 1e-6) * eye
         try:
-            Kinv = np.linalg.inv(K)
+            L = np.linalg.cholesky(K)
         except np.linalg.LinAlgError:
             break
+        Linv = np.linalg.solve(L, eye)
+        Kinv = Linv.T @ Linv
         alpha = Kinv @ (z - theta["c"])
+        nll = 0.5 * (z - theta["c"]) @ alpha + np.log(np.diag(L)).sum()
+        if nll < best_nll:
+            best, best_nll = {k: v.copy() for k, v in theta.items()}, nll
         W = np.outer(alpha, alpha) - Kinv
         g = {
             "logw": np.array([-0.5 * (W * (w[q] * E[q] * C[q])).sum() for q in range(mixtures)]),
@@ -374,6 +382,8 @@ def gp_fit_forecast(y: np.ndarray, h: int, period: int, mixtures: int = 4, max_p
             m[k] = 0.9 * m[k] + 0.1 * g[k]
             s[k] = 0.999 * s[k] + 0.001 * g[k] ** 2
             theta[k] = theta[k] - lr * (m[k] / (1 - 0.9 ** step)) / (np.sqrt(s[k] / (1 - 0.999 ** step)) + 1e-8)
+        theta["lognoise"] = np.maximum(theta["lognoise"], np.log(1e-4))
+    theta = best
     w, mu, v = np.exp(theta["logw"]), np.exp(theta["logmu"]), np.exp(theta["logv"])
     noise = np.exp(theta["lognoise"])
     _, _, _, E, C, _ = _sm_parts(tau, theta["logw"], theta["logmu"], theta["logv"])
