@@ -74,7 +74,7 @@ def test_pretraining_unmasking_restores_input(spark, sf001):
         toks = list(r.tokens)
         for p, lab in zip(r.mask_positions, r.mask_labels):
             toks[p] = lab
-        assert set(toks) <= words[r.doc_id]
+        assert set(toks) <= words[r.doc_id.rsplit(":", 1)[0]]
         assert len(toks) <= 512 - 3
         assert 0 < len(r.mask_positions) <= 20
     again = pl.pretraining_examples(spark, sf001, copies=2).collect()
@@ -97,3 +97,33 @@ def test_subword_vocabulary_job(spark, sf001):
     vocab = pl.subword_vocabulary(spark, sf001, size=300).orderBy("id").collect()
     assert [r.piece for r in vocab[:2]] == ["<pad>", "<unk>"]
     assert len(vocab) <= 300 and len({r.piece for r in vocab}) == len(vocab)
+
+
+def test_pretraining_documents_are_paper_rows(spark):
+    from lodestar.operators import papers as pp
+    from lodestar.operators import pretraining as pt
+    # Made-up paper rows: one id with two different bodies, and an exact copy of one of them.
+    body_a = [("intro", "alpha beta gamma. delta epsilon zeta. eta theta iota.")]
+    body_b = [("intro", "one two three. four five six. seven eight nine.")]
+    rows = [("p1", "t", "a", "2020", "s", body_a), ("p1", "t", "a", "2020", "s", body_b),
+            ("p1", "t", "a", "2020", "s", body_a)]
+    papers = spark.createDataFrame(
+        rows, "paper_id string, title string, abstract string, publish_time string, source string, "
+              "body_text array<struct<section: string, text: string>>")
+    sents = pp.split_sentences(papers, row_key=True)
+    assert sents.select("row_key").distinct().count() == 2
+    docs = (sents.groupBy("paper_id", "row_key")
+            .agg(F.array_sort(F.collect_list(F.struct("section_no", "sentence_no",
+                                                      F.split("sentence", " ").alias("t")))).alias("s"))
+            .select(F.concat_ws(":", "paper_id", F.hex("row_key")).alias("doc_id"),
+                    F.transform("s", lambda x: x["t"]).alias("sentences")))
+    ex = pt.pretraining_examples(docs, copies=1, max_len=12, max_masks=2).collect()
+    by_doc = {}
+    for r in ex:
+        toks = list(r.tokens)
+        for p, lab in zip(r.mask_positions, r.mask_labels):
+            toks[p] = lab
+        by_doc.setdefault(r.doc_id, set()).update(t.rstrip(".") for t in toks)
+    assert len(by_doc) == 2
+    vocab_a = {"alpha", "beta", "gamma", "delta", "epsilon", "zeta", "eta", "theta", "iota"}
+    assert sorted(v <= vocab_a for v in by_doc.values()) == [False, True]
