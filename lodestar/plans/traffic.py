@@ -73,12 +73,14 @@ def station_daily_features(spark: SparkSession, data_dir: str, path: str | None
 HOURLY_SCHEMA = SCHEMAS["station_hours"]
 
 
-def merge_latest_loads(spark: SparkSession, incoming: DataFrame, path: str) -> None:
+def merge_latest_loads(spark: SparkSession, incoming: DataFrame, path: str, files_per_date: int = 8) -> None:
     """Merge hourly loads into the table at ``path`` on the station-hour key.
 
     Only the dates that the incoming rows touch are read back, merged (latest
     load wins) and overwritten. The merged rows are checkpointed first, which
-    cuts the lineage to the partitions about to be replaced.
+    cuts the lineage to the partitions about to be replaced. Each touched date
+    is rewritten by up to ``files_per_date`` tasks, bucketed by station, so a
+    busy day does not fall to a single writer.
     """
     merged_input = incoming.select(*[c.split()[0] for c in HOURLY_SCHEMA.split(", ")])
     if path_exists(spark, path):
@@ -86,7 +88,7 @@ def merge_latest_loads(spark: SparkSession, incoming: DataFrame, path: str) -> N
         touched = merged_input.select("trip_date").distinct()
         merged_input = merged_input.unionByName(existing.join(touched, "trip_date", "left_semi"))
     merged = ops.latest_loads(merged_input).checkpoint(eager=True)
-    write_partitioned(merged, path, ["trip_date"])
+    write_partitioned(merged, path, ["trip_date"], spread_by=["station_id"], files_per_value=files_per_date)
 
 
 def read_latest_loads(spark: SparkSession, path: str) -> DataFrame:
