@@ -132,14 +132,16 @@ def components(edges: DataFrame) -> DataFrame:
         least = pairs.groupBy("a").agg(F.min("b").alias("m")).select("a", F.least("a", "m").alias("m"))
         return pairs.join(least, "a")
 
-    now = edges.where("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
+    edge = lambda a, b: F.struct(F.col(a).alias("a"), F.col(b).alias("b"))
+    several = lambda pairs, *edges: pairs.select(F.inline(F.array(*edges)))
+    # Each half step is saved, as its result is used twice.
+    now = saved(edges.where("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(),
+                "edges")
     before = None
     while True:
-        both = now.unionByName(now.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        large = stars(both).where("b > a").select(F.col("b").alias("a"), F.col("m").alias("b")).distinct()
-        small = stars(large)
-        now = saved(small.select(F.col("b").alias("a"), F.col("m").alias("b")).where("a != b")
-                    .unionByName(small.select("a", F.col("m").alias("b"))).distinct(), "components")
+        large = saved(stars(several(now, edge("a", "b"), edge("b", "a"))).where("b > a")
+                      .select(F.col("b").alias("a"), F.col("m").alias("b")).distinct(), "larger-neighbours")
+        now = saved(several(stars(large), edge("b", "m"), edge("a", "m")).where("a != b").distinct(), "components")
         state = now.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
         if state == before:
             return now.select(F.col("a").alias("node"), F.col("b").alias("component"))
