@@ -33,6 +33,7 @@ FACTORS = _RNG.integers(0, 2**32, (BANDS * ROWS, 1), dtype=np.uint32) | np.uint3
 OFFSETS = _RNG.integers(0, 2**32, (BANDS * ROWS, 1), dtype=np.uint32)
 BAND_FACTORS = _RNG.integers(0, 2**63, (BANDS, ROWS), dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 MIX = np.uint64(0x9E3779B97F4A7C15)
+MARKS = 2**24  # bits that tell which texts may be candidates
 
 
 def shingles(text: str | None, words: int) -> np.ndarray:
@@ -159,6 +160,20 @@ def _link(members: DataFrame, by: list[str], percent: int) -> DataFrame:
     return rows.groupBy(*by).applyInPandas(run, "doc_id bigint, label bigint, joined bigint")
 
 
+def _marks(candidates: DataFrame):
+    """A bit for each remainder of the candidates' ids, to leave out most other texts before a shuffle.
+
+    It has the same size for any number of candidates; if nearly all bits are
+    set, more texts are shuffled, and the join that follows sorts them out.
+    """
+    place = f"pmod(node, {MARKS})"
+    found = (candidates.selectExpr(f"shiftright({place}, 6) as at", f"shiftleft(1L, cast({place} % 64 as int)) as bit")
+             .groupBy("at").agg(F.bit_or("bit").alias("bits")).toPandas())
+    marks = np.zeros(MARKS // 64, np.uint64)
+    marks[found["at"].to_numpy(np.int64)] = found["bits"].to_numpy(np.int64).view(np.uint64)
+    return candidates.sparkSession.sparkContext.broadcast(marks)
+
+
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", words: int = 5,
                     percent: int = 80, block: int = 2_000_000) -> DataFrame:
     """Groups of near-duplicate texts: ``doc_id, n_shingles, component_id``.
@@ -175,21 +190,20 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     texts = id_and_text(docs, id_col, text_col).withColumn("doc_id", F.col("doc_id").cast("bigint"))
 
     def summarise(ids, rows):
-        out = {k: [] for k in ("doc_id", "n_shingles", "set_key", "bands", "registers")}
+        out = {k: [] for k in ("doc_id", "n_shingles", "set_key", "bands")}
         out["doc_id"] = ids
         for text in rows:
             hashes = shingles(text, words)
             registers = sketch(hashes) if len(hashes) else None
             out["n_shingles"].append(len(hashes))
             out["set_key"].append(xxhash.xxh3_128_digest(hashes.tobytes()) if len(hashes) else None)
-            out["registers"].append(None if registers is None else registers.tobytes())
             out["bands"].append(None if registers is None else
                                 ((registers.reshape(BANDS, ROWS).astype(np.uint64) + MIX) * BAND_FACTORS).sum(1)
                                 .view(np.int64))
         return out
 
-    sets = saved(map_texts(texts, "doc_id bigint, n_shingles bigint, set_key binary, bands array<bigint>, "
-                                  "registers binary", summarise), "sketches")
+    sets = saved(map_texts(texts, "doc_id bigint, n_shingles bigint, set_key binary, bands array<bigint>",
+                           summarise), "sketches")
     classes = saved(sets.where("set_key is not null and doc_id is not null").groupBy("set_key")
                     .agg(F.min("doc_id").alias("first_id")), "set-classes")
     firsts = (sets.where("doc_id is not null").join(classes, (sets["doc_id"] == classes["first_id"])
@@ -204,16 +218,21 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
                             .select(F.col("doc_id").alias("a"), F.col("hub").alias("b")))
     candidates = candidates.unionByName(candidates.select(F.col("component").alias("node"), "component").distinct())
 
+    candidates = saved(candidates, "candidate-groups")
+    marks = _marks(candidates)
+
     def full_sets(ids, rows):
-        return {"doc_id": ids, "shingles": [shingles(t, words).tobytes() for t in rows]}
-
-    members = (sets.select("doc_id", "n_shingles", "registers").join(candidates, F.col("doc_id") == F.col("node"))
-               .dropDuplicates(["doc_id"]))
-    sizes = candidates.join(sets.select("doc_id", "n_shingles"), F.col("node") == F.col("doc_id")) \
-        .groupBy("component").agg(F.ceil(F.sum("n_shingles") / block).alias("blocks"))
-    asked = texts.join(candidates.select(F.col("node").alias("doc_id")), "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    members = (members.drop("n_shingles").join(map_texts(asked, "doc_id bigint, shingles binary", full_sets), "doc_id")
-               .join(sizes, "component").withColumn("block", F.pmod(F.xxhash64("doc_id"), "blocks"))
+        held = [(i, shingles(t, words)) for i, t in zip(ids, rows, strict=True)
+                if i is not None and marks.value[i % MARKS >> 6] >> np.uint64(i & 63) & np.uint64(1)]
+        held = [(i, s) for i, s in held if len(s)]
+        return {"doc_id": [i for i, _ in held], "registers": [sketch(s).tobytes() for _, s in held],
+                "shingles": [s.tobytes() for _, s in held]}
+
+    members = (map_texts(texts, "doc_id bigint, registers binary, shingles binary", full_sets)
+               .join(candidates, F.col("doc_id") == F.col("node")).dropDuplicates(["doc_id"]))
+    sizes = (candidates.join(sets.select("doc_id", "n_shingles"), F.col("node") == F.col("doc_id"))
+             .groupBy("component").agg(F.ceil(F.sum("n_shingles") / block).alias("blocks")))
+    members = (members.join(sizes, "component").withColumn("block", F.pmod(F.xxhash64("doc_id"), "blocks"))
                .withColumn("label", F.col("doc_id")))
     members = saved(members, "candidates")
     joined = saved(_link(members, ["component", "block"], percent), "links")
