@@ -86,7 +86,7 @@ def assign_shards(docs: DataFrame, n_shards: int, id_col: str = "doc_id", text_c
 
     ``size`` is the text's UTF-8 length (0 for null) plus ``overhead``, ``slot``
     the row's place in its shard, without gaps from 0. Rows with equal texts
-    share a shard, unless they have over a tenth of a shard's fair share of
+    share a shard, unless they have over a fiftieth of a shard's fair share of
     bytes; such a group is dealt in parts of about that size, as no even
     partition could hold it otherwise. Null texts form a group like any other.
     Repeated rows and rows without an id are dealt like all others.
@@ -99,10 +99,10 @@ def assign_shards(docs: DataFrame, n_shards: int, id_col: str = "doc_id", text_c
         F.coalesce(F.md5(text), F.lit("")).alias("text_key")), "sized-rows")
     groups = rows.groupBy("text_key").agg(F.sum("size").alias("bytes"), F.count("*").alias("n"))
     total, n_groups = groups.agg(F.sum("bytes"), F.count("*")).first()
-    limit = max(1, (total or 0) // (10 * n_shards))
+    limit = max(1, (total or 0) // (50 * n_shards))
     split = groups.where(F.col("bytes") > limit).select("text_key", F.ceil(F.col("bytes") / limit).alias("parts"))
     bundles = -(-max(1, n_groups) // bundle_groups)
-    # At most 10 * n_shards groups can exceed the limit, so this join is with a tiny table.
+    # At most 50 * n_shards groups can exceed the limit, so this join is with a tiny table.
     rows = (rows.join(F.broadcast(split), "text_key", "left")
             .withColumn("part", F.concat_ws("-", "text_key", F.pmod(F.xxhash64("doc_id"), "parts")))
             .withColumn("bundle", F.pmod(F.xxhash64("part"), F.lit(bundles))).drop("parts", "text_key"))

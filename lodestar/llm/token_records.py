@@ -21,6 +21,7 @@ import os
 import struct
 import zlib
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -65,30 +66,39 @@ class WordEncoder:
     remembered words bounds the memory; beyond it they are forgotten and learned anew.
     """
 
-    def __init__(self, definition: str, remembered: int = 400_000):
+    def __init__(self, definition: str, remembered: int = 1_000_000):
         self.definition, self.remembered = definition, remembered
         self._tokenizer, self._known, self.width = None, {}, 0
 
     def __getstate__(self):
         return self.__dict__ | {"_tokenizer": None, "_known": {}}
 
-    def _encode_word(self, word: bytes) -> bytes:
-        return np.array(self._tokenizer.encode(word.decode(), add_special_tokens=False).ids, f"<u{self.width}").tobytes()
-
-    def encode(self, text: str) -> bytes:
+    def _learn(self, words: list[bytes]) -> None:
+        """Encode new words in one go and tell their tokens apart by where they begin."""
+        texts = [w.decode() for w in words]
+        found = self._tokenizer.encode(" ".join(texts), add_special_tokens=False)
+        ids = np.array(found.ids, f"<u{self.width}")
+        ends = np.cumsum([len(t) + 1 for t in texts])
+        begins = np.array([a for a, _ in found.offsets], np.int64)
+        cuts = np.searchsorted(begins, ends).tolist()
+        for word, start, end in zip(words, [0, *cuts], cuts, strict=False):
+            self._known[word] = ids[start:end].tobytes()
+
+    def encode(self, texts: list[str]) -> list[bytes]:
+        """Packed token ids of each text."""
         if self._tokenizer is None:
             from tokenizers import Tokenizer
 
             self._tokenizer = Tokenizer.from_str(self.definition)
             self._tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
             self.width = 2 if self._tokenizer.get_vocab_size() <= 2**16 else 4
-        words, known = text.encode().split(), self._known
-        if len(known) > self.remembered:
-            known.clear()
-        for word in words:
-            if word not in known:
-                known[word] = self._encode_word(word)
-        return b"".join(map(known.__getitem__, words))
+        if len(self._known) > self.remembered:
+            self._known.clear()
+        split = [text.encode().split() for text in texts]
+        new = list({*chain.from_iterable(split)} - self._known.keys())
+        if new:
+            self._learn(new)
+        return [b"".join(map(self._known.__getitem__, words)) for words in split]
 
 
 def write_tokens(docs: DataFrame, path: str, id_col: str = "doc_id", text_col: str = "text",
@@ -108,10 +118,10 @@ def write_tokens(docs: DataFrame, path: str, id_col: str = "doc_id", text_col: s
         encoder = shared.value
         for batch in batches:
             for start in range(0, batch.num_rows, 200):
-                part, out = batch.slice(start, 200), []
-                for i, text in zip(part.column(0).to_pylist(), part.column(1).to_pylist(), strict=True):
-                    ids = encoder.encode(text or "")
-                    out.append(pack(i, ids + end_id.to_bytes(encoder.width, "little"), encoder.width))
+                part = batch.slice(start, 200)
+                found = encoder.encode([text or "" for text in part.column(1).to_pylist()])
+                end = end_id.to_bytes(encoder.width, "little")
+                out = [pack(i, ids + end, encoder.width) for i, ids in zip(part.column(0).to_pylist(), found, strict=True)]
                 yield pa.RecordBatch.from_arrays([pa.array(out, pa.binary())], ["value"])
 
     texts = id_and_text(docs, id_col, text_col).withColumn("doc_id", F.col("doc_id").cast("bigint"))
