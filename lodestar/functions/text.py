@@ -42,7 +42,7 @@ def col_of(c):
 def clean_text(c: Column | str) -> Column:
     """Newlines become spaces, then every '[...]' note is removed (shortest match first)."""
     x = F.regexp_replace(col_of(c), "\n", " ")
-    return F.regexp_replace(x, "\\[.*?\\]", "")
+    return F.regexp_replace(x, "(?s)\\[.*?\\]", "")
 
 
 def strip_ws(c: Column | str) -> Column:

@@ -51,19 +51,20 @@ def basis_matrix(b: int, h: int, period: int, trend: int = 2, fourier: int = 8)
 
 def basis_forecast(panel: DataFrame, lookback: dict | None = None, trend: int = 2,
                    fourier: int = 8) -> DataFrame:
-    """Forecast each series' horizon from its last B training values (B = H by default)."""
+    """Forecast each series' horizon from its last B training values (B = H by default), or from all if it has fewer."""
     spark = panel.sparkSession
     rows = []
     for fq, (m, h) in PRESETS.items():
         b = (lookback or {}).get(fq, h)
-        rows.append((fq, b, h, basis_matrix(b, h, m, trend, fourier).tolist()))
-    mats = spark.createDataFrame(rows, "frequency string, b int, h int, mat array<array<double>>")
-    j = panel.join(F.broadcast(mats), "frequency")  # six rows, one per frequency preset
+        rows += [(fq, b, k, basis_matrix(k, h, m, trend, fourier).tolist()) for k in range(1, b + 1)]
+    mats = spark.createDataFrame(rows, "frequency string, most int, b int, mat array<array<double>>")
     n = F.size("train_values")
+    # One small matrix per frequency and number of points: about a hundred rows.
+    j = panel.join(F.broadcast(mats), "frequency").where(F.col("b") == F.least(n, F.col("most")))
     window = F.slice("train_values", n - F.col("b") + 1, F.col("b"))
     fc = F.transform("mat", lambda row: F.aggregate(
         F.zip_with(row, F.col("w"), lambda a, x: a * x), F.lit(0.0), lambda acc, v: acc + v))
-    return (j.where(n >= F.col("b")).withColumn("w", window)
+    return (j.withColumn("w", window)
             .select("series_id", "frequency", "category", "train_values", "test_values",
                     F.transform(fc, lambda v: F.greatest(v, F.lit(0.0))).alias("forecast")))
 

@@ -3,7 +3,7 @@
 Per document, consecutive sentences are packed into chunks of up to
 ``max_len - 3`` tokens; each chunk is cut at a random sentence boundary into
 segments A and B, and half of the pairs are swapped (label 1 = swapped). About
-15% of the tokens (at most ``max_masks``) are chosen for prediction: 80% become
+15% of the tokens (at most ``max_masks``, if given) are chosen for prediction: 80% become
 ``[MASK]``, 10% a random token of the same document, 10% stay. Each document
 is processed ``copies`` times with new random choices. The random generator is
 seeded from the document id and copy number, so a retried task produces the
@@ -28,18 +28,19 @@ def _rng(doc_id: str, copy: int, seed: int) -> np.random.Generator:
     return np.random.default_rng(int.from_bytes(h, "little"))
 
 
-def document_examples(doc_id, sentences, copy, max_len=512, max_masks=20, mask_rate=0.15, seed=42):
+def document_examples(doc_id, sentences, copy, max_len=512, max_masks=None, mask_rate=0.15, seed=42):
     rng = _rng(doc_id, copy, seed)
     target = max_len - 3
     chunks, cur, cur_len = [], [], 0
     for s in sentences:
-        if not s:
-            continue
-        cur.append(list(s[:target]))
-        cur_len += min(len(s), target)
-        if cur_len >= target:
-            chunks.append(cur)
-            cur, cur_len = [], 0
+        rest = list(s)
+        while rest:  # what a chunk has no room for begins the next one
+            piece, rest = rest[:target - cur_len], rest[target - cur_len:]
+            cur.append(piece)
+            cur_len += len(piece)
+            if cur_len == target:
+                chunks.append(cur)
+                cur, cur_len = [], 0
     if cur:
         chunks.append(cur)
     vocab = [t for s in sentences for t in s] or [MASK]
@@ -51,17 +52,15 @@ def document_examples(doc_id, sentences, copy, max_len=512, max_masks=20, mask_r
             b = [t for s in chunk[cut:] for t in s]
         else:
             toks = chunk[0]
-            if len(toks) < 2:
-                continue
-            cut = int(rng.integers(1, len(toks)))
+            cut = int(rng.integers(1, len(toks))) if len(toks) > 1 else 1
             a, b = toks[:cut], toks[cut:]
-        while len(a) + len(b) > target:
-            (a if len(a) > len(b) else b).pop()
         swapped = bool(rng.random() < 0.5)
         if swapped:
             a, b = b, a
         tokens = a + b
-        n_mask = min(max_masks, max(1, int(round(len(tokens) * mask_rate))))
+        n_mask = max(1, int(round(len(tokens) * mask_rate)))
+        if max_masks is not None:
+            n_mask = min(max_masks, n_mask)
         pos = np.sort(rng.choice(len(tokens), size=min(n_mask, len(tokens)), replace=False))
         masked = list(tokens)
         labels = []
@@ -76,7 +75,7 @@ def document_examples(doc_id, sentences, copy, max_len=512, max_masks=20, mask_r
     return out
 
 
-def pretraining_examples(docs: DataFrame, copies: int = 5, max_len: int = 512, max_masks: int = 20,
+def pretraining_examples(docs: DataFrame, copies: int = 5, max_len: int = 512, max_masks: int | None = None,
                          seed: int = 42) -> DataFrame:
     """``docs``: (doc_id, sentences array<array<string>> in order) -> one row per example."""
     expanded = docs.select("doc_id", "sentences", F.explode(F.sequence(F.lit(0), F.lit(copies - 1))).alias("copy"))

@@ -38,6 +38,13 @@ def valid_rows(annotated: DataFrame) -> DataFrame:
     return annotated.where(F.col("reason").isNull()).drop("reason")
 
 
+def all_rows(annotated: DataFrame) -> DataFrame:
+    """Every question; an invalid annotation counts as none."""
+    valid = F.col("reason").isNull()
+    return annotated.select("batch", "question", "context", *[
+        F.when(valid, F.col(c)).alias(c) for c in ("answer", "answer_start", "is_impossible")])
+
+
 def reject_counts(annotated: DataFrame) -> DataFrame:
     return annotated.groupBy("batch").agg(F.count_if(F.col("reason").isNull()).alias("kept"),
                                           F.count_if(F.col("reason").isNotNull()).alias("rejected"))
@@ -48,9 +55,9 @@ def _tokens(c: Column) -> Column:
 
 
 def examples(valid: DataFrame) -> DataFrame:
-    """Distinct valid rows with an id, context tokens, question tokens and the answer's token span."""
+    """Distinct rows with an id, context tokens, question tokens and the answer's token span."""
     d = valid.dropDuplicates()
-    eid = F.xxhash64("batch", "question", "context", "answer", "answer_start")
+    eid = F.xxhash64("batch", "question", "context", "answer", "answer_start", "is_impossible")
     prefix = F.substring("context", 1, F.coalesce(F.col("answer_start"), F.lit(0)))
     in_token = (F.coalesce(F.col("answer_start"), F.lit(0)) > 0) & ~prefix.rlike("\\s$") & (F.length(prefix) > 0)
     start_tok = F.size(_tokens(prefix)) - F.when(in_token, 1).otherwise(0)

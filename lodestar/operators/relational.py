@@ -13,6 +13,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from lodestar.session import run_dir
+
 
 def _parts(df: DataFrame, parts: int | None) -> int:
     return parts or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
@@ -30,12 +32,16 @@ def running_totals(df: DataFrame, order: list[Column], values: list[str],
 
     Rows are range-partitioned on (groups, order); each range is summed in its
     own task, and the totals of the earlier ranges of the same group (a table
-    of at most ranges x groups rows) are added back.
+    of at most ranges x groups rows) are added back. The ranges are saved with
+    their numbers first: their limits are sampled, so computing them once for
+    the rows and once for the totals could give two different divisions.
     """
     partition_by = list(partition_by)
     n = _parts(df, parts)
-    ranged = (df.repartitionByRange(n, *[F.col(c) for c in partition_by], *order)
-              .withColumn("_pid", F.spark_partition_id()))
+    path = run_dir(df.sparkSession, "ranges")
+    (df.repartitionByRange(n, *[F.col(c) for c in partition_by], *order)
+     .withColumn("_pid", F.spark_partition_id()).write.parquet(path))
+    ranged = df.sparkSession.read.parquet(path)
     w = Window.partitionBy("_pid", *partition_by).orderBy(*order).rowsBetween(
         Window.unboundedPreceding, Window.currentRow)
     local = ranged.select("*", *[F.sum(v).over(w).alias(f"_run_{v}") for v in values])

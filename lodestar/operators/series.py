@@ -147,14 +147,15 @@ def strided_windows(panel: DataFrame, b: int | None = None, h: int | None = None
 
 def difference(panel: DataFrame, lags=(48, 1)) -> DataFrame:
     """Apply z[t] = y[t] - y[t - lag] for each lag in turn; the first sum(lags) points go."""
-    def step(prev: Column, lag: int) -> Column:
-        return F.transform(prev, lambda v, t: F.when(t >= lag, v - F.get(prev, t - lag)))
+    def point(t: Column, lags) -> Column:
+        """The value at t after all lags, written out in the given values, so that no step is repeated."""
+        if not lags:
+            return F.get("train_values", t)
+        return point(t, lags[:-1]) - point(t - lags[-1], lags[:-1])
 
-    cur = F.col("train_values")
-    for lag in lags:
-        cur = step(cur, lag)
     total = sum(lags)
-    out = panel.select("series_id", F.posexplode(cur).alias("t", "value"))
+    values = F.transform("train_values", lambda _, t: point(t, lags))
+    out = panel.select("series_id", F.posexplode(values).alias("t", "value"))
     return out.where(F.col("t") >= total).select("series_id", F.col("t").cast("int"), "value")
 
 

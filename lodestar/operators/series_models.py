@@ -70,38 +70,34 @@ def holt_winters(panel: DataFrame, alpha: float = DEFAULT_RATE, gamma: float = D
 # -- soft dynamic time warping ----------------------------------------------------
 
 def soft_dtw_batch(y: np.ndarray, f: np.ndarray, gamma: float):
-    """Soft-DTW loss and expected alignment for a batch of equal-length pairs (B x H).
+    """Soft-DTW loss and expected alignment for a batch of pairs (B x H).
 
-    Forward: R[i,j] = (y[i-1]-f[j-1])^2 + softmin(R[i-1,j-1], R[i-1,j], R[i,j-1]).
-    Backward: the gradient of R[H,H] with respect to each cost cell.
+    A cell's loss is its squared difference plus the soft minimum of the three
+    cells it can be reached from. The soft minimum weighs these by shares that
+    add up to one. Every path ends in the last cell, so a cell's part in the
+    expected alignment is what the cells after it pass back by their shares.
+    All parts lie between 0 and 1, however large the losses are.
     """
-    B, n = y.shape
-    m = f.shape[1]
-    D = (y[:, :, None] - f[:, None, :]) ** 2
-    R = np.full((B, n + 2, m + 2), np.inf)
-    R[:, 0, 0] = 0.0
-    for i in range(1, n + 1):
-        for j in range(1, m + 1):
-            r = np.stack([R[:, i - 1, j - 1], R[:, i - 1, j], R[:, i, j - 1]])
-            rmin = r.min(axis=0)
-            soft = -gamma * np.log(np.exp(-(r - rmin) / gamma).sum(axis=0)) + rmin
-            R[:, i, j] = D[:, i - 1, j - 1] + soft
-    loss = R[:, n, m].copy()
-    Dp = np.zeros((B, n + 2, m + 2))
-    Dp[:, 1:n + 1, 1:m + 1] = D
-    E = np.zeros((B, n + 2, m + 2))
-    E[:, n + 1, m + 1] = 1.0
-    R[:, 1:n + 1, m + 1] = -np.inf
-    R[:, n + 1, 1:m + 1] = -np.inf
-    R[:, n + 1, m + 1] = R[:, n, m]
-    with np.errstate(invalid="ignore", over="ignore"):
-        for j in range(m, 0, -1):
-            for i in range(n, 0, -1):
-                a = np.exp((R[:, i + 1, j] - R[:, i, j] - Dp[:, i + 1, j]) / gamma)
-                b = np.exp((R[:, i, j + 1] - R[:, i, j] - Dp[:, i, j + 1]) / gamma)
-                c = np.exp((R[:, i + 1, j + 1] - R[:, i, j] - Dp[:, i + 1, j + 1]) / gamma)
-                E[:, i, j] = E[:, i + 1, j] * a + E[:, i, j + 1] * b + E[:, i + 1, j + 1] * c
-    return loss, E[:, 1:n + 1, 1:m + 1]
+    moves = ((1, 1), (1, 0), (0, 1))
+    size, rows, cols = len(y), y.shape[1], f.shape[1]
+    total = np.full((size, rows + 1, cols + 1), np.inf)
+    total[:, 0, 0] = 0.0
+    shares = np.zeros((size, rows + 1, cols + 1, len(moves)))
+    for i in range(1, rows + 1):
+        for j in range(1, cols + 1):
+            before = np.stack([total[:, i - di, j - dj] for di, dj in moves], axis=1)
+            least = before.min(axis=1, keepdims=True)
+            weight = np.exp((least - before) / gamma)
+            mass = weight.sum(axis=1, keepdims=True)
+            shares[:, i, j] = weight / mass
+            total[:, i, j] = (y[:, i - 1] - f[:, j - 1]) ** 2 + (least - gamma * np.log(mass))[:, 0]
+    part = np.zeros((size, rows + 1, cols + 1))
+    part[:, rows, cols] = 1.0
+    for i in range(rows, 0, -1):
+        for j in range(cols, 0, -1):
+            for k, (di, dj) in enumerate(moves):
+                part[:, i - di, j - dj] += part[:, i, j] * shares[:, i, j, k]
+    return total[:, rows, cols], part[:, 1:, 1:]
 
 
 def soft_dtw_scores(scored: DataFrame, gamma: float = 0.01, alpha: float = 0.5) -> DataFrame:

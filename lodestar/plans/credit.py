@@ -262,7 +262,7 @@ def credit_feature_table(spark: SparkSession, data_dir: str, path: str | None =
     path = path or job_table_path(spark, "credit_feature_table", data_dir)
     write_keyed(build_credit_features(spark, data_dir), path, KEY)
     orphans = cr.orphan_bureau_rows(_bureau(spark, data_dir), _apps(spark, data_dir))
-    orphans.coalesce(1).write.mode("overwrite").parquet(path + "_orphan_bureau_rows")
+    orphans.write.mode("overwrite").parquet(path + "_orphan_bureau_rows")
     return spark.read.parquet(path).select(KEY, "target", "is_train", *cr.FEATURE_COLUMNS)
 
 

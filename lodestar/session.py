@@ -42,14 +42,16 @@ def shared_dir(spark: SparkSession, *parts: str) -> str:
     """A folder on the cluster's shared storage for checkpoints and written tables.
 
     It is the checkpoint folder the cluster names (``spark.checkpoint.dir``).
-    Only when none is configured, a folder under the session's warehouse is
-    taken and registered as the checkpoint folder.
+    Only a local session without one takes a folder under its warehouse; on a
+    cluster, executors could not read each other's files there.
     """
     sc = spark.sparkContext
     base = sc.getCheckpointDir()
     if not base:
         base = sc.getConf().get("spark.checkpoint.dir", None)
     if not base:
+        if sc.master != "local" and not sc.master.startswith("local["):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         base = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_lodestar_checkpoints"
         sc.setCheckpointDir(base)
     path = base.rstrip("/")

@@ -40,6 +40,7 @@ SCHEMAS = {
     "lyrics": "track_name string, artist_name string, lyrics string",
     "plays": "user_id string, track_id string, play_count bigint, split string, "
              "logged_at timestamp_ntz",
+    "track_genres": "track_id string, genre string",
     "papers": "paper_id string, title string, abstract string, publish_time string, source string, "
               "body_text array<struct<section: string, text: string>>",
     "qa_annotations": "batch string, question string, context string, answer string, "

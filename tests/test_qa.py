@@ -3,6 +3,7 @@ from pyspark.sql import functions as F
 
 from lodestar.operators import qa
 from lodestar.plans import papers
+from lodestar.sources import read_table
 
 
 def test_offsets_and_validity(spark):
@@ -45,7 +46,10 @@ def test_metrics_small_case(spark):
 def test_best_span_and_metrics_run(spark, sf001):
     spans = papers.best_span(spark, sf001)
     n_ex = papers.qa_examples(spark, sf001).count()
-    assert spans.count() == n_ex
+    questions = {(r.batch, r.question.strip(), r.context) for r in read_table(spark, sf001, "qa_annotations").collect()}
+    windows = papers.context_windows(spark, sf001)
+    assert spans.count() == windows.select("example_id").distinct().count() >= len(questions) > 0
+    assert n_ex < spans.count()
     m = {r.subset: r for r in papers.qa_metrics(spark, sf001).collect()}
     assert m["overall"].questions == n_ex
     assert 0 <= m["overall"].f1 <= 100
@@ -76,7 +80,7 @@ def test_pretraining_unmasking_restores_input(spark, sf001):
             toks[p] = lab
         assert set(toks) <= words[r.doc_id.rsplit(":", 1)[0]]
         assert len(toks) <= 512 - 3
-        assert 0 < len(r.mask_positions) <= 20
+        assert len(r.mask_positions) == max(1, round(0.15 * len(toks)))
     again = pl.pretraining_examples(spark, sf001, copies=2).collect()
     def key(r):
         return (r.doc_id, r.copy, r.example_no)
