@@ -202,3 +202,14 @@ def station_daily_features(hours: DataFrame, weather: DataFrame) -> DataFrame:
     out = day.join(F.broadcast(w), "trip_date", "left")
     return out.select("station_id", "trip_date", "departures", "arrivals", "business_day",
                       *WEATHER_COLUMNS)
+
+
+def rebalancing_need(hours: DataFrame) -> DataFrame:
+    """How far each station's balance of arrivals and departures falls and rises within a day."""
+    day = Window.partitionBy("station_id", "trip_date").orderBy("start_hour")
+    gain = F.coalesce("arrivals", F.lit(0)) - F.coalesce("departures", F.lit(0))
+    balance = latest_loads(hours).select("station_id", "trip_date", "start_hour", F.sum(gain).over(day).alias("balance"))
+    return balance.groupBy("station_id", "trip_date").agg(
+        F.greatest(F.lit(0), -F.min("balance")).cast("bigint").alias("bikes_needed"),
+        F.greatest(F.lit(0), F.max("balance")).cast("bigint").alias("docks_needed"),
+        F.max_by("balance", "start_hour").alias("net"))

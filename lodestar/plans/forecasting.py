@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lodestar.functions.values import map_values
 from lodestar.operators import forecasters as fcs
 from lodestar.operators import series as ser
 from lodestar.operators import series_models as sm
@@ -97,6 +98,14 @@ def series_length_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     return ser.length_stats(_panel(spark, data_dir))
 
 
+def chop_length(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The length to which a frequency's series can be cut while a training window still fits; -1 if none is that long."""
+    panel = _panel(spark, data_dir).where(F.col("frequency").isin(*ser.PRESETS))
+    window = map_values("frequency", {name: 2 * horizon for name, (_, horizon) in ser.PRESETS.items()})
+    length = F.size("train_values")
+    return panel.groupBy("frequency").agg(F.coalesce(F.min(F.when(length > window, length)), F.lit(-1)).alias("length"))
+
+
 def chop_series(spark: SparkSession, data_dir: str, length: int | None = None) -> DataFrame:
     return ser.chop(_panel(spark, data_dir), length)
 
@@ -229,6 +238,13 @@ SELECT err.frequency, CASE WHEN s > 0 THEN 100 * ae / s END AS mase
 FROM err JOIN scale ON scale.frequency = err.frequency
 """
 
+CHOP_LENGTH_SQL = f"""
+SELECT frequency, CAST(coalesce(min(len(train_values)) FILTER (WHERE len(train_values) > 2 * h), -1) AS INTEGER) AS length
+FROM series_panel JOIN (VALUES {", ".join(f"('{name}', {horizon})" for name, (_, horizon) in ser.PRESETS.items())}) p(f, h)
+  ON f = frequency
+GROUP BY frequency
+"""
+
 SERIES_LENGTH_STATS_SQL = """
 SELECT frequency, count(*) AS count, avg(len(train_values)) AS mean,
        CASE WHEN count(*) >= 2 THEN stddev_samp(len(train_values)) END AS std,

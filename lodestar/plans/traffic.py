@@ -103,6 +103,11 @@ def station_hourly_dedup(spark: SparkSession, data_dir: str, path: str | None =
     return read_latest_loads(spark, path)
 
 
+def station_rebalancing_need(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bikes and free docks each station needs at the start of a day to get through it."""
+    return ops.rebalancing_need(_hours(spark, data_dir))
+
+
 # ---------------------------------------------------------------------------
 # Reference SQL (DuckDB) over views named after the tables.
 
@@ -248,6 +253,19 @@ SELECT station_id, trip_date, departures, arrivals,
 FROM day LEFT JOIN weather w ON w.report_date = day.trip_date
 """
 
+STATION_REBALANCING_NEED_SQL = """
+WITH h AS (
+  SELECT station_id, trip_date, start_hour, coalesce(arrivals, 0) - departures AS gain
+  FROM station_hours QUALIFY row_number() OVER (
+    PARTITION BY station_id, trip_date, start_hour
+    ORDER BY loaded_at DESC, departures DESC, arrivals DESC NULLS LAST) = 1),
+b AS (
+  SELECT *, CAST(sum(gain) OVER (PARTITION BY station_id, trip_date ORDER BY start_hour) AS BIGINT) AS balance FROM h)
+SELECT station_id, trip_date, greatest(0, -min(balance)) AS bikes_needed, greatest(0, max(balance)) AS docks_needed,
+       max_by(balance, start_hour) AS net
+FROM b GROUP BY ALL
+"""
+
 STATION_HOURLY_DEDUP_SQL = """
 SELECT station_id, trip_date, start_hour, departures, arrivals, loaded_at
 FROM (
