@@ -75,14 +75,13 @@ class WordEncoder:
 
     def _learn(self, words: list[bytes]) -> None:
         """Encode new words in one go and tell their tokens apart by where they begin."""
-        texts = [w.decode() for w in words]
-        found = self._tokenizer.encode(" ".join(texts), add_special_tokens=False)
-        ids = np.array(found.ids, f"<u{self.width}")
-        ends = np.cumsum([len(t) + 1 for t in texts])
+        text = b" ".join(words).decode()
+        found = self._tokenizer.encode(text, add_special_tokens=False)
+        ids = np.array(found.ids, f"<u{self.width}").tobytes()
+        ends = np.append(np.flatnonzero(np.frombuffer(text.encode("utf-32-le"), "<u4") == ord(" ")), len(text))
         begins = np.array([a for a, _ in found.offsets], np.int64)
-        cuts = np.searchsorted(begins, ends).tolist()
-        for word, start, end in zip(words, [0, *cuts], cuts, strict=False):
-            self._known[word] = ids[start:end].tobytes()
+        cuts = (np.searchsorted(begins, ends) * self.width).tolist()
+        self._known.update((word, ids[start:end]) for word, start, end in zip(words, [0, *cuts], cuts, strict=False))
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Packed token ids of each text."""
