@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from lodestar.functions.values import finite_or_null, is_finite, seeded_uniform
 from lodestar.operators.profile import numeric_columns
 from lodestar.operators.relational import smallest_n
+from lodestar.operators.stats import exact_quantiles
 
 MAX_LEVELS = 1000  # largest vocabulary a one-hot or share block will lay out as columns
 
@@ -115,8 +116,8 @@ def drop_duplicate_columns(df: DataFrame, key: str, cols: list[str] | None = Non
 def fit_medians(train: DataFrame, cols: list[str] | dict) -> dict:
     """Exact median of the finite values of each column (or expression, given as a dict)."""
     exprs = cols if isinstance(cols, dict) else {c: F.col(c) for c in cols}
-    row = train.agg(*[F.median(finite_or_null(e)).alias(n) for n, e in exprs.items()]).first()
-    return {n: row[n] for n in exprs}
+    found = exact_quantiles(train, {n: finite_or_null(e) for n, e in exprs.items()}, [0.5]).collect()
+    return dict.fromkeys(exprs) | {r["column_name"]: r["quantiles"][0] for r in found}
 
 
 def fit_min_max(train: DataFrame, cols: list[str]) -> dict:
@@ -157,12 +158,20 @@ def merge_rare(c: str, rare: list[str], other: str = "Others") -> Column:
     return F.when(x.isNull() | x.isin(rare), F.lit(other)).otherwise(x)
 
 
-def one_hot_long(df: DataFrame, key: str, vocab: dict) -> DataFrame:
-    """Long 0/1 indicators: one row per key, column and fitted level."""
-    structs = [F.struct(F.lit(c).alias("column_name"), F.lit(v).alias("level"),
-                        F.coalesce((F.col(c).cast("string") == F.lit(v)).cast("int"), F.lit(0)).alias("value"))
-               for c, levels in vocab.items() for v in levels]
-    return df.select(key, F.inline(F.array(*structs)))
+def _stacked(df: DataFrame, cols: list[str], *keep: str) -> DataFrame:
+    return df.select(*keep, F.inline(F.array(*[
+        F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("level")) for c in cols])))
+
+
+def one_hot_long(df: DataFrame, key: str, train: DataFrame, cols: list[str]) -> DataFrame:
+    """Long 0/1 indicators: one row per key, column and non-NULL level of the ``train`` rows.
+
+    The levels stay a table, so a column may have any number of them.
+    """
+    levels = _stacked(train, cols).where("level is not null").distinct()
+    held = _stacked(df, cols, key).withColumnRenamed("level", "held")
+    return held.join(levels, "column_name").select(
+        key, "column_name", "level", F.coalesce((F.col("held") == F.col("level")).cast("int"), F.lit(0)).alias("value"))
 
 
 def one_hot_wide(df: DataFrame, vocab: dict) -> list[Column]:

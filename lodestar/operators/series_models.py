@@ -319,95 +319,90 @@ def arima_forecasts(panel: DataFrame, orders: dict | None = None) -> DataFrame:
 
 # -- Gaussian process with a spectral-mixture kernel ----------------------------------
 
-def _sm_parts(tau, logw, logmu, logv):
-    w, mu, v = np.exp(logw), np.exp(logmu), np.exp(logv)
-    E = np.exp(-2 * np.pi ** 2 * tau[None] ** 2 * v[:, None, None])
-    ang = 2 * np.pi * tau[None] * mu[:, None, None]
-    return w, mu, v, E, np.cos(ang), np.sin(ang)
+def toeplitz_solve(first: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """Solve ``T x = right`` for the symmetric positive definite Toeplitz matrix with this first column.
 
-
-def gp_fit_forecast(y: np.ndarray, h: int, period: int, mixtures: int = 4, max_points: int = 200,
-                    steps: int = 100, lr: float = 0.1):
-    """Fit a constant-mean spectral-mixture GP to the last ``max_points`` values; forecast h steps.
-
-    The negative log marginal likelihood is minimised by Adam with analytic
-    gradients; the parameters of the step with the lowest value are kept, and
-    the noise variance is floored so the Cholesky factor stays well posed. Returns the forecast mean and the 95% band, in the series' units.
+    Levinson's recursion takes time with the square of the length and never holds the matrix.
     """
-    y = np.asarray(y, dtype=float)[-max_points:]
+    x, forward = np.zeros_like(right), np.zeros(len(first))
+    x[0], forward[0] = right[0] / first[0], 1 / first[0]
+    for k in range(1, len(first)):
+        column, grown = first[k:0:-1], forward[:k + 1]
+        error = column @ forward[:k]
+        forward[:k + 1] = (grown - error * grown[::-1]) / (1 - error * error)
+        x[:k + 1] += np.outer(forward[k::-1], right[k] - column @ x[:k])
+    return x
+
+
+def _mixture_terms(tau: np.ndarray, theta: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each component's covariance at the lags ``tau``, and its derivatives by log weight, log mean and log variance."""
+    weight, mean, variance = np.exp(theta)[:, :, None]
+    decay = weight * np.exp(-2 * np.pi**2 * tau**2 * variance)
+    angle = 2 * np.pi * tau * mean
+    terms = decay * np.cos(angle)
+    return terms, np.stack([terms, -decay * np.sin(angle) * angle, -2 * np.pi**2 * tau**2 * variance * terms])
+
+
+def fit_spectral_mixture(z: np.ndarray, period: int, mixtures: int, steps: int,
+                         rate: float = 0.1) -> tuple[np.ndarray, float]:
+    """Log weights, means and variances of the kernel's components, and the noise variance.
+
+    Minimises the Whittle likelihood of the periodogram against its exact
+    expectation for a series of this length, so all values count and a step
+    costs no more than a few Fourier transforms.
+    """
+    n = len(z)
+    tau = np.arange(n) / n
+    power = np.abs(np.fft.rfft(z))[1:] ** 2 / n
+    expected = lambda k: 2 * np.fft.rfft((1 - tau) * k).real[..., 1:] - k[..., :1]
+    cycles = [n / period if period > 1 else 1.0, 1.0, n / 8, n / 3, *range(6, mixtures + 2)][:mixtures]
+    theta = np.append(np.log([np.full(mixtures, 1 / mixtures), cycles, np.ones(mixtures)]).ravel(), np.log(0.1))
+    best, least = theta, np.inf
+    drift, spread = np.zeros_like(theta), np.zeros_like(theta)
+    for step in range(1, steps + 1):
+        terms, slopes = _mixture_terms(tau, theta[:-1].reshape(3, -1))
+        noise = np.exp(theta[-1])
+        density = np.maximum(expected(terms.sum(0)) + noise, 1e-12)
+        loss = (np.log(density) + power / density).sum()
+        if loss < least:
+            best, least = theta, loss
+        pull = (1 - power / density) / density
+        gradient = np.append((expected(slopes) @ pull).ravel(), noise * pull.sum())
+        drift, spread = 0.9 * drift + 0.1 * gradient, 0.999 * spread + 0.001 * gradient**2
+        theta = theta - rate * drift / (1 - 0.9**step) / (np.sqrt(spread / (1 - 0.999**step)) + 1e-8)
+        theta[-1] = max(theta[-1], np.log(1e-4))
+    return best[:-1].reshape(3, -1), float(np.exp(best[-1]))
+
+
+def gp_fit_forecast(y: np.ndarray, h: int, period: int, mixtures: int = 4, steps: int = 100):
+    """Forecast mean and 95% band of the next ``h`` values, from all values of the series.
+
+    None for a series with fewer than four values.
+    """
+    y = np.asarray(y, dtype=float)
     n = len(y)
     if n < 4:
         return None
     loc, scale = y.mean(), y.std() or 1.0
     z = (y - loc) / scale
-    t = np.arange(n, dtype=float) / n
-    tau = t[:, None] - t[None, :]
-    init_mu = [n / period if period > 1 else 1.0, 1.0, n / 8.0, n / 3.0][:mixtures]
-    init_mu += [float(k + 2) for k in range(mixtures - len(init_mu))]
-    theta = {"logw": np.log(np.full(mixtures, 1.0 / mixtures)), "logmu": np.log(np.array(init_mu)),
-             "logv": np.log(np.full(mixtures, 1.0)), "lognoise": np.array(np.log(0.1)), "c": np.array(0.0)}
-    m = {k: np.zeros_like(v) for k, v in theta.items()}
-    s = {k: np.zeros_like(v) for k, v in theta.items()}
-    best, best_nll = {k: v.copy() for k, v in theta.items()}, np.inf
-    eye = np.eye(n)
-    for step in range(1, steps + 1):
-        w, mu, v, E, C, S = _sm_parts(tau, theta["logw"], theta["logmu"], theta["logv"])
-        noise = np.exp(theta["lognoise"])
-        K = (w[:, None, None] * E * C).sum(0) + (noise + 1e-6) * eye
-        try:
-            L = np.linalg.cholesky(K)
-        except np.linalg.LinAlgError:
-            break
-        Linv = np.linalg.solve(L, eye)
-        Kinv = Linv.T @ Linv
-        alpha = Kinv @ (z - theta["c"])
-        nll = 0.5 * (z - theta["c"]) @ alpha + np.log(np.diag(L)).sum()
-        if nll < best_nll:
-            best, best_nll = {k: v.copy() for k, v in theta.items()}, nll
-        W = np.outer(alpha, alpha) - Kinv
-        g = {
-            "logw": np.array([-0.5 * (W * (w[q] * E[q] * C[q])).sum() for q in range(mixtures)]),
-            "logv": np.array([-0.5 * (W * (w[q] * E[q] * C[q] * (-2 * np.pi ** 2 * tau ** 2 * v[q]))).sum()
-                              for q in range(mixtures)]),
-            "logmu": np.array([-0.5 * (W * (w[q] * E[q] * (-S[q]) * (2 * np.pi * tau * mu[q]))).sum()
-                               for q in range(mixtures)]),
-            "lognoise": np.array(-0.5 * np.trace(W) * noise),
-            "c": np.array(-alpha.sum()),
-        }
-        for k in theta:
-            m[k] = 0.9 * m[k] + 0.1 * g[k]
-            s[k] = 0.999 * s[k] + 0.001 * g[k] ** 2
-            theta[k] = theta[k] - lr * (m[k] / (1 - 0.9 ** step)) / (np.sqrt(s[k] / (1 - 0.999 ** step)) + 1e-8)
-        theta["lognoise"] = np.maximum(theta["lognoise"], np.log(1e-4))
-    theta = best
-    w, mu, v = np.exp(theta["logw"]), np.exp(theta["logmu"]), np.exp(theta["logv"])
-    noise = np.exp(theta["lognoise"])
-    _, _, _, E, C, _ = _sm_parts(tau, theta["logw"], theta["logmu"], theta["logv"])
-    K = (w[:, None, None] * E * C).sum(0) + (noise + 1e-6) * np.eye(n)
-    ts = (n + np.arange(h, dtype=float)) / n
-    taus = ts[:, None] - t[None, :]
-    _, _, _, Es, Cs, _ = _sm_parts(taus, theta["logw"], theta["logmu"], theta["logv"])
-    Ks = (w[:, None, None] * Es * Cs).sum(0)
-    try:
-        sol = np.linalg.solve(K, np.column_stack([z - theta["c"], Ks.T]))
-    except np.linalg.LinAlgError:
-        return None
-    mean = theta["c"] + Ks @ sol[:, 0]
-    var = np.maximum(w.sum() + noise - np.einsum("ij,ji->i", Ks, sol[:, 1:]), 1e-12)
-    sd = np.sqrt(var)
-    def to_units(a):
-        return (a * scale + loc).tolist()
-
-    return to_units(mean), to_units(mean - 1.96 * sd), to_units(mean + 1.96 * sd)
-
-
-def gp_forecasts(panel: DataFrame, mixtures: int = 4, max_points: int = 200, steps: int = 100) -> DataFrame:
+    theta, noise = fit_spectral_mixture(z, period, mixtures, steps)
+    kernel = _mixture_terms(np.arange(n + h) / n, theta)[0].sum(0)
+    across = kernel[n + np.arange(h)[:, None] - np.arange(n)]
+    first = kernel[:n].copy()
+    first[0] += noise + 1e-6
+    solved = toeplitz_solve(first, np.column_stack([z, across.T]))
+    mean = across @ solved[:, 0]
+    sd = np.sqrt(np.maximum(kernel[0] + noise - (across * solved[:, 1:].T).sum(1), 1e-12))
+    return tuple((loc + scale * part).tolist() for part in (mean, mean - 1.96 * sd, mean + 1.96 * sd))
+
+
+def gp_forecasts(panel: DataFrame, mixtures: int = 4, steps: int = 100) -> DataFrame:
     def run(batches):
         for pdf in batches:
             rows = []
             for sid, fq, y, test in zip(pdf["series_id"], pdf["frequency"], pdf["train_values"], pdf["test_values"]):
                 m, _ = PRESETS.get(fq, (1, len(test)))
-                r = gp_fit_forecast(np.asarray(y, dtype=float), len(test), m, mixtures, max_points, steps)
+                r = gp_fit_forecast(np.asarray(y, dtype=float), len(test), m, mixtures, steps)
                 rows.append((sid, fq) + (r if r else (None, None, None)))
             yield pd.DataFrame(rows, columns=["series_id", "frequency", "mean", "lower", "upper"])
 

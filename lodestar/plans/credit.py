@@ -143,8 +143,7 @@ ONE_HOT = ["code_gender", "name_income_type", "name_education_type"]
 
 def one_hot(spark: SparkSession, data_dir: str) -> DataFrame:
     apps = _apps(spark, data_dir)
-    vocab = fe.fit_vocabulary(cr.labelled(apps), ONE_HOT)
-    return fe.one_hot_long(apps, KEY, vocab)
+    return fe.one_hot_long(apps, KEY, cr.labelled(apps), ONE_HOT)
 
 
 def encode_flags(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -322,7 +322,6 @@ def forecast_panel_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return score_report(_scored_forecasts(fcs.hybrid_forecast(_panel(spark, data_dir))))
 
 
-def gp_forecast(spark: SparkSession, data_dir: str, mixtures: int = 4, max_points: int = 200,
-                steps: int = 100) -> DataFrame:
+def gp_forecast(spark: SparkSession, data_dir: str, mixtures: int = 4, steps: int = 100) -> DataFrame:
     """Spectral-mixture Gaussian-process forecast per series: mean and 95% band over the horizon."""
-    return sm.gp_forecasts(_panel(spark, data_dir), mixtures, max_points, steps)
+    return sm.gp_forecasts(_panel(spark, data_dir), mixtures, steps)
