@@ -1,8 +1,10 @@
 """Finding benchmark questions in documents, also with other numbers, names or units.
 
-Texts are brought to *templates*: every number, every name (a capitalised word
-within a sentence) and every unit of measure becomes a typed placeholder, other
-words lose case and punctuation. Windows of template words are joined by their
+Texts are brought to *templates*: every number, every name (a capitalised word)
+and every unit of measure becomes a typed placeholder, other words lose case and
+punctuation. The first word of a sentence is capitalised whether it is a name or
+not, so each text is read twice: with such words as they are, and with those as
+names that do not commonly open a sentence. Windows of template words are joined by their
 hashes. A document holds an item if the item's windows, aligned, cover enough of
 it and if the slots agree: wherever the item repeats a value, the document
 repeats the one that stands in its place, and the other way round.
@@ -11,6 +13,7 @@ repeats the one that stands in its place, and the other way round.
 from __future__ import annotations
 
 import re
+from itertools import product
 
 import numpy as np
 import pandas as pd
@@ -24,13 +27,30 @@ from lodestar.llm.common import id_and_text, map_texts, saved
 UNITS = frozenset("""mm cm m km inch inches foot feet yard yards mile miles mg g kg gram grams kilogram kilograms ounce
 ounces pound pounds ton tons ml cl l liter liters litre litres gallon gallons second seconds minute minutes hour hours day
 days week weeks month months year years cent cents dollar dollars euro euros percent degree degrees mph kmh""".split())
+# Words that often open a sentence and are no names, in English, German, French and Spanish.
+OPENERS = frozenset("""a about after all also although an and another any are as at because before both but by can could did
+do does during each either every few find first for from given had has have he her here his how however i if in is it its
+it's let many more most my next no not now of on once one only or other our she should since so some suppose than that the
+their then there these they this those though to two under until was we were what what's when where whether which while who
+whose why with without would yet you your
+aber alle als am an auch auf aus bei bis da dann das dem den der des die dies diese dieser doch du durch ein eine einem einen
+einer er es für hat ihr im in ist jede jeder kann man mit nach nicht noch nun nur ob oder seit sie sind so und uns vom von vor
+wann war warum was welche wenn wer wie wir wo zu zum zur
+après au aux avec ce ces cette chaque comme combien dans de des donc du elle elles en est et il ils je la le les leur lorsque
+mais ne nous on or ou où par pour pourquoi quand que quel quelle qui sa sans ses si son sur tous un une vous
+al antes aunque cada como cómo con cuando cuándo cuánto cuántos cuántas de del desde después dónde el ella ellas ellos en
+entonces es esta este esto la las lo los más no nos o para pero por porque que qué quién se según si sin sobre son su sus
+también todos un una unos y ya yo""".split())
 NUMBER = re.compile(r"[-+]?[$€£]?\d[\d.,:/]*%?")
 EDGES = " \t\n.,;:!?\"'()[]{}«»„“”‚‘’…*_`"
 NUM, NAME, UNIT = "<num>", "<name>", "<unit>"
 
 
-def template(text: str | None) -> tuple[list[str], list[str]]:
-    """Template words of a text and the value that stands in each of them."""
+def template(text: str | None, opening_names: bool = False) -> tuple[list[str], list[str]]:
+    """Template words of a text and the value that stands in each of them.
+
+    With ``opening_names``, a sentence's first word can be a name as well.
+    """
     kinds, values, starts = [], [], True
     for raw in (text or "").split():
         word = raw.strip(EDGES)
@@ -40,7 +60,7 @@ def template(text: str | None) -> tuple[list[str], list[str]]:
                 kind = NUM
             elif low in UNITS and kinds and kinds[-1] == NUM:
                 kind = UNIT
-            elif not starts and word[0].isupper():
+            elif word[0].isupper() and (not starts or opening_names and low not in OPENERS):
                 kind = NAME
             else:
                 kind = low
@@ -62,6 +82,12 @@ def window_hashes(kinds: list[str], width: int) -> np.ndarray:
     return out.view(np.int64)
 
 
+def _readings(text: str | None) -> list[tuple[list[str], list[str]]]:
+    """The templates of a text without and with names at sentence starts; one if they are the same."""
+    plain, named = template(text), template(text, opening_names=True)
+    return [plain] if plain[0] == named[0] else [plain, named]
+
+
 def slots_agree(item: list[str], found: list[str]) -> bool:
     """Whether the values in the item's slots and in the text's map one to one."""
     pairs = set(zip(item, found, strict=True))
@@ -91,14 +117,14 @@ def find_items(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", text_c
     def item_windows(ids, rows):
         out = {k: [] for k in ("item_id", "item_at", "n_words", "width", "hash", "item_values")}
         for i, text in zip(ids, rows, strict=True):
-            kinds, values = template(text)
-            size = min(width, len(kinds))
-            if size < 5:
-                continue
-            for at, h in enumerate(window_hashes(kinds, size).tolist()):
-                row = (i, at, len(kinds), size, h, _slots(kinds, values, at, size))
-                for column, value in zip(out.values(), row, strict=True):
-                    column.append(value)
+            for kinds, values in _readings(text):
+                size = min(width, len(kinds))
+                if size < 5:
+                    continue
+                for at, h in enumerate(window_hashes(kinds, size).tolist()):
+                    row = (i, at, len(kinds), size, h, _slots(kinds, values, at, size))
+                    for column, value in zip(out.values(), row, strict=True):
+                        column.append(value)
         return out
 
     wanted = saved(map_texts(asked, f"item_id {item_kind}, item_at int, n_words int, width int, hash bigint, "
@@ -113,8 +139,7 @@ def find_items(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", text_c
         out = {k: [] for k in ("doc_id", "doc_at", "hash", "doc_values")}
         known = shared.value
         for i, text in zip(ids, rows, strict=True):
-            kinds, values = template(text)
-            for size in widths:
+            for (kinds, values), size in product(_readings(text), widths):
                 found = window_hashes(kinds, size)
                 if known is None:
                     at = range(len(found))
@@ -134,7 +159,7 @@ def find_items(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", text_c
     matches = found.join(wanted, "hash").withColumn("position", F.col("doc_at") - F.col("item_at"))
 
     def judge(rows: pd.DataFrame) -> pd.DataFrame:
-        rows = rows.drop_duplicates("item_at").sort_values("item_at")
+        rows = rows.sort_values("item_at")
         first, covered, last = rows.iloc[0], 0, 0
         item, text = {}, {}
         for at, size, a, b in zip(rows["item_at"], rows["width"], rows["item_values"], rows["doc_values"], strict=True):
@@ -151,8 +176,8 @@ def find_items(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", text_c
                             columns=columns)
 
     columns = ["doc_id", "item_id", "position", "n_words", "cover_percent", "reworded"]
-    # A group is one occurrence of one item: no more rows than the item has words.
-    return (matches.dropDuplicates(["doc_id", "item_id", "position", "item_at"])
+    # A group is one occurrence of one item: no more than two rows for each of the item's words.
+    return (matches.dropDuplicates(["doc_id", "item_id", "position", "item_at", "hash"])
             .groupBy("doc_id", "item_id", "position")
             .applyInPandas(judge, f"doc_id {kind}, item_id {item_kind}, position int, n_words int, cover_percent int, "
                                   "reworded boolean"))

@@ -22,3 +22,18 @@ def test_templates():
     assert template("He saw Anna pay $5.")[0] == ["he", "saw", "<name>", "pay", "<num>"]
     assert template("It is 5 km.")[0] == ["it", "is", "<num>", "<unit>"]
     assert slots_agree(["8", "a", "8"], ["9", "b", "9"]) and not slots_agree(["8", "8"], ["9", "7"])
+
+
+def holds(spark, item, texts):
+    """The texts' ids in which the item is found."""
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    return sorted(r.doc_id for r in find_items(docs, spark.createDataFrame([(1, item)], "item_id bigint, text string")).collect())
+
+
+def test_names_at_sentence_starts_can_change(spark):
+    item = "Tom has 5 apples. Jane has 3 pears. Tom gives Jane 2 apples. How many apples has Tom?"
+    other = item.replace("Tom", "Omar").replace("Jane", "Lucy")
+    prices = "if apples cost $3, pears cost $4, plums cost $5 and figs cost $6 what do all of these cost?"
+    assert holds(spark, item, [other, item, "Omar has 5 apples."]) == [0, 1]
+    split = "If apples cost $3. Pears cost $4. Plums cost $5. And figs cost $6. What do all of these cost?"
+    assert holds(spark, prices, [split]) == [0]
