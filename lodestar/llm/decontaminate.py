@@ -1,12 +1,12 @@
 """Finding benchmark questions in documents, also with other numbers, names or units.
 
-Texts are brought to *templates*: every number, every name (a capitalised word)
-and every unit of measure becomes a typed placeholder, other words lose case and
+Texts are brought to *templates*: every number, every name (capitalised
+words in a row) and every unit of measure becomes a typed placeholder, other words lose case and
 punctuation. The first word of a sentence is capitalised whether it is a name or
 not, so each text is read twice: with such words as they are, and with those as
 names that do not commonly open a sentence. Windows of template words are joined by their
-hashes. A document holds an item if the item's windows, aligned, cover enough of
-it and if the slots agree: wherever the item repeats a value, the document
+hashes. A document holds an item if the item's windows, in order and with at most
+a few words added or missing between them, cover enough of it and if the slots agree: wherever the item repeats a value, the document
 repeats the one that stands in its place, and the other way round.
 """
 
@@ -44,14 +44,15 @@ también todos un una unos y ya yo""".split())
 NUMBER = re.compile(r"[-+]?[$€£]?\d[\d.,:/]*%?")
 EDGES = " \t\n.,;:!?\"'()[]{}«»„“”‚‘’…*_`"
 NUM, NAME, UNIT = "<num>", "<name>", "<unit>"
+SLOTS = (NUM, NAME, UNIT)
 
 
-def template(text: str | None, opening_names: bool = False) -> tuple[list[str], list[str]]:
-    """Template words of a text and the value that stands in each of them.
+def template(text: str | None, opening_names: bool = False) -> tuple[list[str], list[str], list[int]]:
+    """Template words of a text, the value that stands in each of them and the number of words before it.
 
-    With ``opening_names``, a sentence's first word can be a name as well.
+    The last list has one more entry, the number of words in the text. With ``opening_names``, a sentence's first word can be a name as well.
     """
-    kinds, values, starts = [], [], True
+    kinds, values, places, starts, n, open_name = [], [], [], True, 0, False
     for raw in (text or "").split():
         word = raw.strip(EDGES)
         if word:
@@ -64,10 +65,16 @@ def template(text: str | None, opening_names: bool = False) -> tuple[list[str],
                 kind = NAME
             else:
                 kind = low
-            kinds.append(kind)
-            values.append(low)
+            if kind == NAME and open_name and raw[0] == word[0]:
+                values[-1] += " " + low
+            else:
+                kinds.append(kind)
+                values.append(low)
+                places.append(n)
+            open_name = kind == NAME and raw[-1] == word[-1]  # punctuation ends a name
+            n += 1
         starts = raw[-1] in ".!?:" or raw[-2:-1] in (".", "!", "?") or not word
-    return kinds, values
+    return kinds, values, [*places, n]
 
 
 def window_hashes(kinds: list[str], width: int) -> np.ndarray:
@@ -82,7 +89,7 @@ def window_hashes(kinds: list[str], width: int) -> np.ndarray:
     return out.view(np.int64)
 
 
-def _readings(text: str | None) -> list[tuple[list[str], list[str]]]:
+def _readings(text: str | None) -> list[tuple[list[str], list[str], list[int]]]:
     """The templates of a text without and with names at sentence starts; one if they are the same."""
     plain, named = template(text), template(text, opening_names=True)
     return [plain] if plain[0] == named[0] else [plain, named]
@@ -94,17 +101,51 @@ def slots_agree(item: list[str], found: list[str]) -> bool:
     return len(pairs) == len({a for a, _ in pairs}) == len({b for _, b in pairs})
 
 
+def chains(windows: list[tuple[int, int, int]], drift: int) -> list[list[int]]:
+    """Link matched windows (place in the text, place in the item, end in the item) to occurrences.
+
+    Windows are sorted. Those of an occurrence follow each other in text and
+    item, and from one to the next the places differ by ``drift`` more or fewer
+    words at most. Each window is in one chain, those that cover most come first.
+    """
+    shifts = sorted(range(-drift, drift + 1), key=abs)
+    cover, before, latest = [], [], {}
+    for n, (at, start, end) in enumerate(windows):
+        best, link = end - start, None
+        for shift in shifts:
+            m = latest.get(at - start + shift)
+            if m is not None and windows[m][0] < at and windows[m][1] < start:
+                total = cover[m] + max(0, end - max(start, windows[m][2]))
+                if total > best:
+                    best, link = total, m
+        cover.append(best)
+        before.append(link)
+        latest[at - start] = n
+    out, used = [], set()
+    for n in sorted(range(len(windows)), key=lambda n: -cover[n]):
+        chain = []
+        while n is not None and n not in used:
+            used.add(n)
+            chain.append(n)
+            n = before[n]
+        if chain:
+            out.append(chain[::-1])
+    return out
+
+
 def find_items(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                item_id_col: str = "item_id", item_text_col: str = "text", width: int = 8,
-               min_cover_percent: int = 60, filter_windows: int = 2_000_000) -> DataFrame:
+               min_cover_percent: int = 60, drift: int = 8, filter_windows: int = 2_000_000) -> DataFrame:
     """Benchmark items in documents: ``doc_id, item_id, position, n_words, cover_percent, reworded``.
 
-    ``position`` is the template word at which the item begins in the document,
+    ``position`` is the word at which the item begins in the document,
     ``n_words`` the item's length, ``cover_percent`` the share of its words that
     lie in matched windows, ``reworded`` whether a slot holds another value than
-    in the item. Items of fewer than ``width`` words are matched by one shorter
-    window if they have five words at least, shorter ones not at all. Null texts
-    hold nothing; rows without an id are not reported; repeated rows are reported once.
+    in the item. Between two windows, up to ``drift`` words can be added or missing.
+    Items of fewer than ``width`` template words are matched by one shorter window
+    if they have five words at least, shorter ones not at all. If little but names
+    is in such an item, its values must be the same. Null texts hold nothing; rows
+    without an id are not reported; repeated rows are reported once.
 
     Up to ``filter_windows`` different item windows travel to the tasks, so only
     document windows that match are shuffled; with more, all are. The result is the same.
@@ -115,21 +156,24 @@ def find_items(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", text_c
     item_kind = asked.dtypes[0][1]
 
     def item_windows(ids, rows):
-        out = {k: [] for k in ("item_id", "item_at", "n_words", "width", "hash", "item_values")}
+        out = {k: [] for k in ("item_id", "item_at", "item_end", "n_words", "width", "exact", "hash", "places", "item_values")}
         for i, text in zip(ids, rows, strict=True):
-            for kinds, values in _readings(text):
+            for kinds, values, places in _readings(text):
                 size = min(width, len(kinds))
-                if size < 5:
+                if places[-1] < min(5, width):
                     continue
+                exact = size < min(5, width) and sum(k not in SLOTS for k in kinds) < 3
                 for at, h in enumerate(window_hashes(kinds, size).tolist()):
-                    row = (i, at, len(kinds), size, h, _slots(kinds, values, at, size))
+                    slots = _slots(kinds, at, size)
+                    row = (i, places[at], places[at + size], places[-1], size, exact, h,
+                           [places[k] for k in slots], [values[k] for k in slots])
                     for column, value in zip(out.values(), row, strict=True):
                         column.append(value)
         return out
 
-    wanted = saved(map_texts(asked, f"item_id {item_kind}, item_at int, n_words int, width int, hash bigint, "
-                                    "item_values array<string>", item_windows), "item-windows")
-    widths = sorted(r["width"] for r in wanted.select("width").distinct().collect())  # at most ``width`` - 4
+    wanted = saved(map_texts(asked, f"item_id {item_kind}, item_at int, item_end int, n_words int, width int, exact boolean, "
+                                    "hash bigint, places array<int>, item_values array<string>", item_windows), "item-windows")
+    widths = sorted(r["width"] for r in wanted.select("width").distinct().collect())  # at most ``width``
     hashes = wanted.select("hash").distinct()
     few = hashes.limit(filter_windows + 1).count() <= filter_windows
     shared = docs.sparkSession.sparkContext.broadcast(
@@ -139,7 +183,7 @@ def find_items(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", text_c
         out = {k: [] for k in ("doc_id", "doc_at", "hash", "doc_values")}
         known = shared.value
         for i, text in zip(ids, rows, strict=True):
-            for (kinds, values), size in product(_readings(text), widths):
+            for (kinds, values, places), size in product(_readings(text), widths):
                 found = window_hashes(kinds, size)
                 if known is None:
                     at = range(len(found))
@@ -149,40 +193,59 @@ def find_items(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", text_c
                     at = ()
                 for k in at:
                     out["doc_id"].append(i)
-                    out["doc_at"].append(k)
+                    out["doc_at"].append(places[k])
                     out["hash"].append(int(found[k]))
-                    out["doc_values"].append(_slots(kinds, values, k, size))
+                    out["doc_values"].append([values[j] for j in _slots(kinds, k, size)])
         return out
 
     found = map_texts(texts, f"doc_id {kind}, doc_at int, hash bigint, doc_values array<string>", text_windows)
-    # Windows of one occurrence of an item share the place where the item begins.
-    matches = found.join(wanted, "hash").withColumn("position", F.col("doc_at") - F.col("item_at"))
+    matches = found.join(wanted, "hash").where("not exact or item_values = doc_values")
 
     def judge(rows: pd.DataFrame) -> pd.DataFrame:
-        rows = rows.sort_values("item_at")
-        first, covered, last = rows.iloc[0], 0, 0
-        item, text = {}, {}
-        for at, size, a, b in zip(rows["item_at"], rows["width"], rows["item_values"], rows["doc_values"], strict=True):
-            covered += at + size - max(last, at)
-            last = at + size
-            for slots, values in ((item, a), (text, b)):
-                slots.update((at + int(k), v) for k, v in (x.split(" ", 1) for x in values))
-        places = sorted(item)
-        cover = 100 * covered // int(first["n_words"])
-        a, b = [item[k] for k in places], [text[k] for k in places]
-        if cover < min_cover_percent or not slots_agree(a, b):
-            return pd.DataFrame(columns=columns)
-        return pd.DataFrame([[first["doc_id"], first["item_id"], first["position"], first["n_words"], cover, a != b]],
-                            columns=columns)
+        """All occurrences of one item in one document."""
+        first, slots = rows.iloc[0], {}
+        for at, start, end, places, a, b in zip(*(rows[c].tolist() for c in (
+                "doc_at", "item_at", "item_end", "places", "item_values", "doc_values")), strict=True):
+            slots.setdefault((at, start, end), []).extend(zip(places, a, b, strict=True))
+        windows, out, taken = sorted(slots), [], set()
+
+        def add(chain: list[int]) -> bool:
+            """Report a chain; false if its slots do not agree."""
+            covered, last = 0, 0
+            for _, start, end in (windows[n] for n in chain):
+                covered += max(0, end - max(last, start))
+                last = max(last, end)
+            cover = 100 * covered // int(first["n_words"])
+            at, start, _ = windows[chain[0]]
+            span = range(at, windows[chain[-1]][0] + 1)
+            if cover < min_cover_percent or not taken.isdisjoint(span):
+                return True
+            pairs = sorted({pair for n in chain for pair in slots[windows[n]]})
+            a, b = [x[1] for x in pairs], [x[2] for x in pairs]
+            if not slots_agree(a, b):
+                return False
+            taken.update(span)
+            out.append([first["doc_id"], first["item_id"], at - start, first["n_words"], cover, a != b])
+            return True
+
+        for chain in chains(windows, drift):
+            if not add(chain):
+                # A stretch that was linked by chance must not hide the others.
+                parts = {}
+                for n in chain:
+                    parts.setdefault(windows[n][0] - windows[n][1], []).append(n)
+                if len(parts) > 1:
+                    for part in parts.values():
+                        add(part)
+        return pd.DataFrame(out, columns=columns)
 
     columns = ["doc_id", "item_id", "position", "n_words", "cover_percent", "reworded"]
-    # A group is one occurrence of one item: no more than two rows for each of the item's words.
-    return (matches.dropDuplicates(["doc_id", "item_id", "position", "item_at", "hash"])
-            .groupBy("doc_id", "item_id", "position")
+    return (matches.dropDuplicates(["doc_id", "item_id", "doc_at", "item_at", "hash"])
+            .groupBy("doc_id", "item_id")
             .applyInPandas(judge, f"doc_id {kind}, item_id {item_kind}, position int, n_words int, cover_percent int, "
                                   "reworded boolean"))
 
 
-def _slots(kinds: list[str], values: list[str], at: int, size: int) -> list[str]:
-    """Offset and value of each placeholder in a window."""
-    return [f"{k} {values[at + k]}" for k in range(size) if kinds[at + k] in (NUM, NAME, UNIT)]
+def _slots(kinds: list[str], at: int, size: int) -> list[int]:
+    """The template words of a window that are placeholders."""
+    return [k for k in range(at, at + size) if kinds[k] in SLOTS]

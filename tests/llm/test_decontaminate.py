@@ -37,3 +37,13 @@ def test_names_at_sentence_starts_can_change(spark):
     assert holds(spark, item, [other, item, "Omar has 5 apples."]) == [0, 1]
     split = "If apples cost $3. Pears cost $4. Plums cost $5. And figs cost $6. What do all of these cost?"
     assert holds(spark, prices, [split]) == [0]
+
+
+def test_added_and_missing_words_do_not_split_an_item(spark):
+    words = ITEM.split()
+    added = " ".join(words[:10] + ["slowly"] + words[10:])
+    missing = " ".join(words[:10] + words[11:])
+    item = "When Anna buys 5 apples then Anna pays 3 dollars and when Tom sees Anna again Tom owes 7 pears."
+    longer = item.replace("Anna", "Mary Ann").replace("Tom", "Van Dyke")
+    assert holds(spark, ITEM, [added, missing, added + " " + missing, " ".join(words[10:] + words[:10])]) == [0, 1, 2, 2]
+    assert holds(spark, item, [longer]) == [0]
