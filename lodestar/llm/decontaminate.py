@@ -7,7 +7,8 @@ not, so each text is read twice: with such words as they are, and with those as
 names that do not commonly open a sentence. Windows of template words are joined by their
 hashes. A document holds an item if the item's windows, in order and with at most
 a few words added or missing between them, cover enough of it and if the slots agree: wherever the item repeats a value, the document
-repeats the one that stands in its place, and the other way round.
+repeats the one that stands in its place. Different values of the item may be
+equal in the document, as small numbers often are by chance.
 """
 
 from __future__ import annotations
@@ -96,9 +97,8 @@ def _readings(text: str | None) -> list[tuple[list[str], list[str], list[int]]]:
 
 
 def slots_agree(item: list[str], found: list[str]) -> bool:
-    """Whether the values in the item's slots and in the text's map one to one."""
-    pairs = set(zip(item, found, strict=True))
-    return len(pairs) == len({a for a, _ in pairs}) == len({b for _, b in pairs})
+    """Whether equal values in the item's slots are equal in the text's; different ones may coincide there."""
+    return len(set(zip(item, found, strict=True))) == len(set(item))
 
 
 def chains(windows: list[tuple[int, int, int]], drift: int) -> list[list[int]]:

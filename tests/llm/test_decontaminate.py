@@ -47,3 +47,10 @@ def test_added_and_missing_words_do_not_split_an_item(spark):
     longer = item.replace("Anna", "Mary Ann").replace("Tom", "Van Dyke")
     assert holds(spark, ITEM, [added, missing, added + " " + missing, " ".join(words[10:] + words[:10])]) == [0, 1, 2, 2]
     assert holds(spark, item, [longer]) == [0]
+
+
+def test_different_values_may_become_equal(spark):
+    item = "She buys 3 apples and 5 pears at the market and then eats 3 of the apples on her way."
+    both = item.replace("3", "4").replace("5", "4")
+    clash = item.replace("3 apples", "6 apples")
+    assert holds(spark, item, [both, clash]) == [0]
