@@ -6,15 +6,18 @@ bytes in one shard. The two partial partitions with the largest spread between
 their fullest and emptiest shard are combined again and again, one's fullest
 with the other's emptiest, until one is left.
 
-Groups are dealt to bundles, each differenced in its own task. The bundles'
-partial partitions are combined in the same way, level by level. So no task
-sees more than a bundle, and the driver none of the rows.
+The few large groups are differenced first. Small ones are dealt to bundles,
+each differenced in its own task together with its part of the bytes that the
+shards hold already, so that it fills the space left. Some bundles are held back
+to even out what the others leave. So no task sees more than a bundle, and the
+driver only the shards' sizes.
 """
 
 from __future__ import annotations
 
 import heapq
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -54,29 +57,17 @@ def _leaves(content) -> list:
     return found
 
 
-def _spread_groups(n_shards: int):
+def _spread_groups(held: list[int]):
+    """Deal a bundle of groups to shards that hold some bytes already."""
     def run(rows: pd.DataFrame) -> pd.DataFrame:
-        """One bundle of groups: the local shard of each."""
-        partials = [[(size, i)] + [(0, None)] * (n_shards - 1) for i, size in enumerate(rows["bytes"].tolist())]
-        local = pd.Series(0, rows.index, dtype="int32").to_numpy().copy()
-        for shard, (_, content) in enumerate(difference(partials)):
-            local[_leaves(content)] = shard
-        return rows.assign(local=local)[["bundle", "part", "local", "bytes"]]
-    return run
-
-
-def _spread_bundles(n_shards: int):
-    def run(rows: pd.DataFrame) -> pd.DataFrame:
-        """Several bundles with their local shards: the shard of each at the next level."""
-        rows = rows.reset_index(drop=True)
-        partials = []
-        for _, bundle in rows.groupby("bundle"):
-            shards = list(zip(bundle["bytes"].tolist(), bundle.index.tolist(), strict=True))
-            partials.append(shards + [(0, None)] * (n_shards - len(shards)))
-        upper = pd.Series(0, rows.index, dtype="int32").to_numpy().copy()
-        for shard, (_, content) in enumerate(difference(partials)):
-            upper[_leaves(content)] = shard
-        return rows.assign(upper=upper)[["bundle", "local", "next", "upper", "bytes"]]
+        # Each combined shard has one of these marks, -1 for shard 0, -2 for shard 1 and so on.
+        partials = [[(size, -1 - shard) for shard, size in enumerate(held)]]
+        partials += [[(size, i)] + [(0, None)] * (len(held) - 1) for i, size in enumerate(rows["bytes"].tolist())]
+        shards = np.zeros(len(rows), np.int32)
+        for _, content in difference(partials):
+            found = _leaves(content)
+            shards[[i for i in found if i >= 0]] = -1 - min(found)
+        return rows.assign(shard=shards)[["part", "shard", "bytes"]]
     return run
 
 
@@ -86,10 +77,10 @@ def assign_shards(docs: DataFrame, n_shards: int, id_col: str = "doc_id", text_c
 
     ``size`` is the text's UTF-8 length (0 for null) plus ``overhead``, ``slot``
     the row's place in its shard, without gaps from 0. Rows with equal texts
-    share a shard, unless they have over a fiftieth of a shard's fair share of
-    bytes; such a group is dealt in parts of about that size, as no even
-    partition could hold it otherwise. Null texts form a group like any other.
-    Repeated rows and rows without an id are dealt like all others.
+    share a shard, unless they have more bytes than a shard's fair share; such a
+    group fits no shard and is dealt in small parts. Null texts form a group like any other.
+    Repeated rows and rows without an id are dealt like all others. A bundle has about
+    ``bundle_groups`` groups, and one in ``fan_in`` bundles (2 at least) is held back.
     """
     text = F.col(text_col).cast("string")
     # Rows of one text are told apart by a hash of their id; repeated rows go together.
@@ -99,35 +90,36 @@ def assign_shards(docs: DataFrame, n_shards: int, id_col: str = "doc_id", text_c
         F.coalesce(F.md5(text), F.lit("")).alias("text_key")), "sized-rows")
     groups = rows.groupBy("text_key").agg(F.sum("size").alias("bytes"), F.count("*").alias("n"))
     total, n_groups = groups.agg(F.sum("bytes"), F.count("*")).first()
-    limit = max(1, (total or 0) // (50 * n_shards))
-    split = groups.where(F.col("bytes") > limit).select("text_key", F.ceil(F.col("bytes") / limit).alias("parts"))
-    bundles = -(-max(1, n_groups) // bundle_groups)
-    # At most 50 * n_shards groups can exceed the limit, so this join is with a tiny table.
-    rows = (rows.join(F.broadcast(split), "text_key", "left")
-            .withColumn("part", F.concat_ws("-", "text_key", F.pmod(F.xxhash64("doc_id"), "parts")))
-            .withColumn("bundle", F.pmod(F.xxhash64("part"), F.lit(bundles))).drop("parts", "text_key"))
-    parts = rows.groupBy("bundle", "part").agg(F.sum("size").alias("bytes"))
-    local = saved(parts.groupBy("bundle").applyInPandas(
-        _spread_groups(n_shards), "bundle bigint, part string, local int, bytes bigint"), "local-shards")
-
-    # Shards of bundles at every level, resolved from the top: (bundle, local) -> shard.
-    steps, count = [], bundles
-    now = local.groupBy("bundle", "local").agg(F.sum("bytes").alias("bytes"))
-    while True:
-        count = -(-count // fan_in)
-        step = saved(now.withColumn("next", F.pmod(F.col("bundle"), F.lit(count))).groupBy("next").applyInPandas(
-            _spread_bundles(n_shards), "bundle bigint, local int, next bigint, upper int, bytes bigint"), "bundle-shards")
-        steps.append(step)
-        if count == 1:
-            break
-        now = step.groupBy(F.col("next").alias("bundle"), F.col("upper").alias("local")).agg(F.sum("bytes").alias("bytes"))
-    shards = steps.pop().select("bundle", "local", F.col("upper").alias("shard"))
-    while steps:
-        above = shards.select(F.col("bundle").alias("next"), F.col("local").alias("upper"), "shard")
-        shards = steps.pop().join(above, ["next", "upper"]).select("bundle", "local", "shard")
-
-    placed = saved(rows.join(local.select("bundle", "part", "local"), ["bundle", "part"]).join(shards, ["bundle", "local"])
-                   .select("doc_id", "size", "text_crc32", "shard"), "placed-rows")
+    small, share = max(1, (total or 0) // (50 * n_shards)), -(-(total or 0) // n_shards)
+    # At most 50 * n_shards groups are large, so joins with them are with a tiny table.
+    large = saved(groups.where(F.col("bytes") > small).select(
+        "text_key", F.when(F.col("bytes") > share, F.ceil(F.col("bytes") / small)).otherwise(1).alias("parts")), "large-groups")
+    large_rows = (rows.join(F.broadcast(large), "text_key")
+                  .withColumn("part", F.concat_ws("-", "text_key", F.pmod(F.xxhash64("doc_id"), "parts"))))
+    small_rows = rows.join(F.broadcast(large), "text_key", "left_anti").withColumnRenamed("text_key", "part")
+    loads = [0] * n_shards
+
+    def deal(parts: DataFrame, by: str, share_of: int) -> DataFrame:
+        """Shards of groups, each bundle filling its share of the space; adds their bytes to the loads."""
+        held = [(load - min(loads)) // share_of for load in loads]
+        dealt = saved(parts.groupBy(by).applyInPandas(_spread_groups(held), "part string, shard int, bytes bigint"), "dealt-groups")
+        for r in dealt.groupBy("shard").agg(F.sum("bytes").alias("bytes")).collect():
+            loads[r["shard"]] += r["bytes"]
+        return dealt.select("part", "shard")
+
+    sized = large_rows.groupBy("part").agg(F.sum("size").alias("bytes")).withColumn("bundle", F.lit(0))
+    columns = ["doc_id", "size", "text_crc32", "shard"]
+    placed = large_rows.join(F.broadcast(deal(sized, "bundle", 1)), "part").select(columns)
+
+    left = -(-max(1, n_groups) // bundle_groups)
+    sized = saved(small_rows.groupBy("part").agg(F.sum("size").alias("bytes"))
+                  .withColumn("bundle", F.pmod(F.xxhash64("part"), F.lit(left))), "small-groups")
+    dealt = None
+    while left:
+        kept = -(-left // max(2, fan_in)) if left > 1 else 0
+        step = deal(sized.where((F.col("bundle") >= kept) & (F.col("bundle") < left)), "bundle", left)
+        dealt, left = step if dealt is None else dealt.union(step), kept
+    placed = saved(placed.union(small_rows.join(dealt, "part").select(columns)), "placed-rows")
     return number_rows(placed, "shard", "doc_id", "slot")
 
 

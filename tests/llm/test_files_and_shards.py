@@ -74,3 +74,14 @@ def test_shards_are_even_and_keep_small_groups_together(spark):
     small = got[(got["size"] != 208) & (got["size"] > 8)]
     assert (small.groupby("text_crc32")["shard"].nunique() == 1).all()
     assert assign_shards(docs.limit(0), 7).count() == 0
+
+
+def test_copies_stay_together_up_to_a_fair_share(spark):
+    rows = [(i, f"{i} " + "x" * (i * 37 % 900)) for i in range(3000)]
+    rows += [(5000 + 1000 * g + i, f"copy {g} " * 30) for g in range(5) for i in range(300 + 40 * g)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+    for groups in (100, 50_000):
+        got = assign_shards(docs, 7, bundle_groups=groups, fan_in=3).toPandas()
+        sizes = got.groupby("shard")["size"].sum()
+        assert len(got) == len(rows) and len(sizes) == 7 and sizes.max() - sizes.min() < 0.001 * sizes.mean()
+        assert (got.groupby("text_crc32")["shard"].nunique() == 1).all()
