@@ -221,7 +221,7 @@ def find_items(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", text_c
             if cover < min_cover_percent or not taken.isdisjoint(span):
                 return True
             pairs = sorted({pair for n in chain for pair in slots[windows[n]]})
-            a, b = [x[1] for x in pairs], [x[2] for x in pairs]
+            a, b = _own_values(pairs, int(first["n_words"]))
             if not slots_agree(a, b):
                 return False
             taken.update(span)
@@ -249,3 +249,17 @@ def find_items(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", text_c
 def _slots(kinds: list[str], at: int, size: int) -> list[int]:
     """The template words of a window that are placeholders."""
     return [k for k in range(at, at + size) if kinds[k] in SLOTS]
+
+
+def _own_values(pairs: list[tuple[int, str, str]], n_words: int) -> tuple[list[str], list[str]]:
+    """Slot values of an item and a text, without names around the item that ran into its first or last one."""
+    item, text, shortest = [], [], {}
+    for _, a, b in pairs:
+        shortest[a] = min(shortest.get(a, b), b, key=len)
+    for place, a, b in pairs:
+        for own in (a, shortest[a]):
+            if (place == 0 and b.endswith(" " + own)) or (place + len(a.split()) == n_words and b.startswith(own + " ")):
+                b = own
+        item.append(a)
+        text.append(b)
+    return item, text

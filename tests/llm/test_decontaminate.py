@@ -34,7 +34,7 @@ def test_names_at_sentence_starts_can_change(spark):
     item = "Tom has 5 apples. Jane has 3 pears. Tom gives Jane 2 apples. How many apples has Tom?"
     other = item.replace("Tom", "Omar").replace("Jane", "Lucy")
     prices = "if apples cost $3, pears cost $4, plums cost $5 and figs cost $6 what do all of these cost?"
-    assert holds(spark, item, [other, item, "Omar has 5 apples."]) == [0, 1]
+    assert holds(spark, item, [other, item, "Omar has 5 apples.", "Set by Ann Lee\n" + other]) == [0, 1, 3]
     split = "If apples cost $3. Pears cost $4. Plums cost $5. And figs cost $6. What do all of these cost?"
     assert holds(spark, prices, [split]) == [0]
 
