@@ -48,34 +48,47 @@ NUM, NAME, UNIT = "<num>", "<name>", "<unit>"
 SLOTS = (NUM, NAME, UNIT)
 
 
-def template(text: str | None, opening_names: bool = False) -> tuple[list[str], list[str], list[int]]:
+def _word(raw: str) -> tuple[str, str, bool, bool, bool, bool, bool]:
+    """What a word is by itself: kind, value, unit, capitalised, opener, and whether a name can go on before and after it."""
+    word = raw.strip(EDGES)
+    low = word.lower()
+    number = bool(NUMBER.fullmatch(word))
+    return (NUM if number else low, low, low in UNITS, not number and word[:1].isupper(), low in OPENERS,
+            raw[0] == word[:1], raw[-1] == word[-1:])
+
+
+def template(text: str | None, opening_names: bool = False, known: dict | None = None) -> tuple[list[str], list[str], list[int]]:
     """Template words of a text, the value that stands in each of them and the number of words before it.
 
-    The last list has one more entry, the number of words in the text. With ``opening_names``, a sentence's first word can be a name as well.
+    The last list has one more entry, the number of words in the text. With
+    ``opening_names``, a sentence's first word can be a name as well. ``known``
+    keeps what words are by themselves, for further texts.
     """
-    kinds, values, places, starts, n, open_name = [], [], [], True, 0, False
+    known = {} if known is None else known
+    kinds, values, places, starts, n, last, open_name = [], [], [], True, 0, None, False
     for raw in (text or "").split():
-        word = raw.strip(EDGES)
-        if word:
-            low = word.lower()
-            if NUMBER.fullmatch(word):
-                kind = NUM
-            elif low in UNITS and kinds and kinds[-1] == NUM:
-                kind = UNIT
-            elif word[0].isupper() and (not starts or opening_names and low not in OPENERS):
-                kind = NAME
-            else:
-                kind = low
-            if kind == NAME and open_name and raw[0] == word[0]:
-                values[-1] += " " + low
-            else:
-                kinds.append(kind)
-                values.append(low)
-                places.append(n)
-            open_name = kind == NAME and raw[-1] == word[-1]  # punctuation ends a name
-            n += 1
-        starts = raw[-1] in ".!?:" or raw[-2:-1] in (".", "!", "?") or not word
-    return kinds, values, [*places, n]
+        word = known.get(raw)
+        if word is None:
+            word = known[raw] = _word(raw)
+        kind, low, unit, capital, opener, joins, goes_on = word
+        if not low:
+            starts = True
+            continue
+        if unit and last == NUM:
+            kind = UNIT
+        elif capital and (not starts or opening_names and not opener):
+            kind = NAME
+        if open_name and kind == NAME and joins:
+            values[-1] += " " + low
+        else:
+            kinds.append(kind)
+            values.append(low)
+            places.append(n)
+        last, open_name = kind, goes_on and kind == NAME  # punctuation ends a name
+        n += 1
+        starts = not goes_on and (raw[-1] in ".!?:" or raw[-2:-1] in (".", "!", "?"))
+    places.append(n)
+    return kinds, values, places
 
 
 def window_hashes(kinds: list[str], width: int) -> np.ndarray:
@@ -90,9 +103,9 @@ def window_hashes(kinds: list[str], width: int) -> np.ndarray:
     return out.view(np.int64)
 
 
-def _readings(text: str | None) -> list[tuple[list[str], list[str], list[int]]]:
+def _readings(text: str | None, known: dict) -> list[tuple[list[str], list[str], list[int]]]:
     """The templates of a text without and with names at sentence starts; one if they are the same."""
-    plain, named = template(text), template(text, opening_names=True)
+    plain, named = template(text, False, known), template(text, True, known)
     return [plain] if plain[0] == named[0] else [plain, named]
 
 
@@ -157,8 +170,9 @@ def find_items(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", text_c
 
     def item_windows(ids, rows):
         out = {k: [] for k in ("item_id", "item_at", "item_end", "n_words", "width", "exact", "hash", "places", "item_values")}
+        known = {}
         for i, text in zip(ids, rows, strict=True):
-            for kinds, values, places in _readings(text):
+            for kinds, values, places in _readings(text, known):
                 size = min(width, len(kinds))
                 if places[-1] < min(5, width):
                     continue
@@ -181,14 +195,14 @@ def find_items(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", text_c
 
     def text_windows(ids, rows):
         out = {k: [] for k in ("doc_id", "doc_at", "hash", "doc_values")}
-        known = shared.value
+        wanted_hashes, known = shared.value, {}
         for i, text in zip(ids, rows, strict=True):
-            for (kinds, values, places), size in product(_readings(text), widths):
+            for (kinds, values, places), size in product(_readings(text, known), widths):
                 found = window_hashes(kinds, size)
-                if known is None:
+                if wanted_hashes is None:
                     at = range(len(found))
-                elif len(known):
-                    at = np.flatnonzero(known[np.minimum(np.searchsorted(known, found), len(known) - 1)] == found).tolist()
+                elif len(wanted_hashes):
+                    at = np.flatnonzero(wanted_hashes[np.minimum(np.searchsorted(wanted_hashes, found), len(wanted_hashes) - 1)] == found).tolist()
                 else:
                     at = ()
                 for k in at:
