@@ -4,7 +4,9 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -73,3 +75,15 @@ def add_column(df: DataFrame, source: str, name: str, kind: str, kernel: Callabl
                 yield pa.RecordBatch.from_arrays(columns, batch.schema.names)
 
     return df.mapInArrow(run, df.schema)
+
+
+def text_slices(batches: Iterator[pa.RecordBatch], column: int = 1, size: int = 8_000_000) -> Iterator[pa.RecordBatch]:
+    """Cut batches so that a slice holds at most about ``size`` bytes of text, or one text."""
+    for batch in batches:
+        ends = np.cumsum(pc.binary_length(batch.column(column)).fill_null(0).to_numpy(zero_copy_only=False).astype(np.int64))
+        start = 0
+        while start < batch.num_rows:
+            before = ends[start - 1] if start else 0
+            end = max(start + 1, int(np.searchsorted(ends, before + size, "right")))
+            yield batch.slice(start, end - start)
+            start = end

@@ -17,18 +17,18 @@ record begins and how many tokens come before it.
 
 from __future__ import annotations
 
-import os
+import math
 import struct
 import zlib
 from collections.abc import Iterator
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lodestar.llm.common import id_and_text, saved
+from lodestar.llm.common import id_and_text, saved, text_slices
+from lodestar.llm.word_encoder import WordEncoder, definition
 
 HEAD, BODY = "<QI", "<qBB"
 INDEX = "file string, offset bigint, length bigint, doc_id bigint, start_in_file bigint, n_tokens bigint, ids_crc32 bigint"
@@ -59,74 +59,35 @@ def unpack(data: memoryview, at: int = 0) -> tuple[int | None, np.ndarray, int]:
     return doc_id if has_id else None, np.frombuffer(body, f"<u{width}", offset=struct.calcsize(BODY)), begin + length + 5
 
 
-class WordEncoder:
-    """Encodes with a tokenizer whose tokens never span white space, each different word once.
-
-    As words come again and again, most need no encoding. A limit on the
-    remembered words bounds the memory; beyond it they are forgotten and learned anew.
-    """
-
-    def __init__(self, definition: str, remembered: int = 1_000_000):
-        self.definition, self.remembered = definition, remembered
-        self._tokenizer, self._known, self.width = None, {}, 0
-
-    def __getstate__(self):
-        return self.__dict__ | {"_tokenizer": None, "_known": {}}
-
-    def _learn(self, words: list[bytes]) -> None:
-        """Encode new words in one go and tell their tokens apart by where they begin."""
-        text = b" ".join(words).decode()
-        found = self._tokenizer.encode(text, add_special_tokens=False)
-        ids = np.array(found.ids, f"<u{self.width}").tobytes()
-        ends = np.append(np.flatnonzero(np.frombuffer(text.encode("utf-32-le"), "<u4") == ord(" ")), len(text))
-        begins = np.array([a for a, _ in found.offsets], np.int64)
-        cuts = (np.searchsorted(begins, ends) * self.width).tolist()
-        self._known.update((word, ids[start:end]) for word, start, end in zip(words, [0, *cuts], cuts, strict=False))
-
-    def encode(self, texts: list[str]) -> list[bytes]:
-        """Packed token ids of each text."""
-        if self._tokenizer is None:
-            from tokenizers import Tokenizer
-
-            self._tokenizer = Tokenizer.from_str(self.definition)
-            self._tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
-            self.width = 2 if self._tokenizer.get_vocab_size() <= 2**16 else 4
-        if len(self._known) > self.remembered:
-            self._known.clear()
-        split = [text.encode().split() for text in texts]
-        new = list({*chain.from_iterable(split)} - self._known.keys())
-        if new:
-            self._learn(new)
-        return [b"".join(map(self._known.__getitem__, words)) for words in split]
-
-
 def write_tokens(docs: DataFrame, path: str, id_col: str = "doc_id", text_col: str = "text",
-                 tokenizer: str | None = None, end_id: int = 2, files: int | None = None) -> None:
+                 tokenizer: str | None = None, end_id: int = 2, file_bytes: int = 32_000_000) -> None:
     """Encode whole texts and write them to record files in the new folder ``path``.
 
     ``tokenizer`` is the path of a ``tokenizers`` JSON file whose tokens do not
     span white space; by default the 49k word vocabulary in ``TOKENIZER_DIR``.
     Every document ends with ``end_id``; a null or empty text is only that.
     Rows without an id come first, repeated rows follow each other.
-    ``files``: how many to write, by default as many as Spark's shuffle partitions.
+    ``file_bytes``: about how many bytes of text go into one file, so that any
+    reader can hold a whole file.
     """
-    with open(tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as f:
-        shared = docs.sparkSession.sparkContext.broadcast(WordEncoder(f.read()))  # one vocabulary: fixed size
+    shared = docs.sparkSession.sparkContext.broadcast(WordEncoder(definition(tokenizer)))  # one vocabulary: fixed size
 
     def records(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = shared.value
-        for batch in batches:
-            for start in range(0, batch.num_rows, 200):
-                part = batch.slice(start, 200)
-                found = encoder.encode([text or "" for text in part.column(1).to_pylist()])
-                end = end_id.to_bytes(encoder.width, "little")
-                out = [pack(i, ids + end, encoder.width) for i, ids in zip(part.column(0).to_pylist(), found, strict=True)]
-                yield pa.RecordBatch.from_arrays([pa.array(out, pa.binary())], ["value"])
+        for part in text_slices(batches):
+            ids, ends = encoder.encode(part.column(1))
+            width = ids.dtype.itemsize
+            data, end, cuts = ids.tobytes(), end_id.to_bytes(width, "little"), (ends * width).tolist()
+            out = [pack(i, data[a:b] + end, width)
+                   for i, a, b in zip(part.column(0).to_pylist(), cuts, cuts[1:], strict=False)]
+            yield pa.RecordBatch.from_arrays([pa.array(out, pa.binary())], ["value"])
 
     texts = id_and_text(docs, id_col, text_col).withColumn("doc_id", F.col("doc_id").cast("bigint"))
-    files = files or int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    files = max(1, math.ceil(size / file_bytes))
     # The text writer puts any bytes into files, with a newline after each row.
-    (texts.repartitionByRange(files, "doc_id").sortWithinPartitions("doc_id", "text").mapInArrow(records, "value binary")
+    order = ["doc_id", F.xxhash64("text")]  # many rows without an id still go to many files
+    (texts.repartitionByRange(files, *order).sortWithinPartitions(*order).mapInArrow(records, "value binary")
      .select(F.col("value").cast("string")).write.text(path))
 
 

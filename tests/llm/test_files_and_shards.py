@@ -46,7 +46,7 @@ def test_token_files_hold_what_the_library_gives(spark):
     texts = ["The THE it's 42", None, "", "é é ñ 中文 \x1c <|endoftext|> \xa0x", "word " * 3000, "n\n\n\tt"]
     docs = spark.createDataFrame([(9 - i, t) for i, t in enumerate(texts)] + [(None, "no id")], "doc_id bigint, text string")
     path = run_dir(spark, "test-tokens")
-    write_tokens(docs, path, files=3)
+    write_tokens(docs, path, file_bytes=5000)
     index = sorted(index_tokens(spark, path).collect(), key=lambda r: r.start)
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
     tokenizer.encode_special_tokens = True
