@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lodestar.llm import (byte_bpe, decontaminate, language_id, line_dedup, near_dedup, quality, sharding,
-                          token_records, toxicity, warc)
+from lodestar.llm import (byte_bpe, decontaminate, language_id, line_dedup, near_dedup, packing, quality, sharding,
+                          spelling, token_records, toxicity, warc, whitening)
+from lodestar.llm.common import saved
 from lodestar.session import run_dir
 from lodestar.sources import read_table
 
@@ -85,3 +86,26 @@ def token_files(spark: SparkSession, data_dir: str) -> DataFrame:
     path = run_dir(spark, "token-files")
     token_records.write_tokens(read_table(spark, data_dir, "documents"), path)
     return token_records.index_tokens(spark, path).select("doc_id", "start", "n_tokens", "ids_crc32")
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The first four whitened components of every embedding, fitted on the different ones."""
+    vectors = whitening.whole_vectors(read_table(spark, data_dir, "embeddings"))
+    model = whitening.fit(vectors)
+    explained = F.array(*map(F.lit, model.explained)).cast("array<double>")
+    return (whitening.whiten(vectors, model)
+            .select("vec_id", F.col("deviation").try_cast("bigint").alias("deviation"), F.posexplode("whitened").alias("_at", "whitened"))
+            .select("vec_id", (F.col("_at") + 1).alias("component"), F.lit(model.n).cast("bigint").alias("n"), "deviation", "whitened",
+                    explained[F.col("_at")].alias("explained"), F.lit(model.identity_error).alias("identity_error")))
+
+
+def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where the tokens of every document lie in sequences of at most 4,096 tokens."""
+    return packing.pack_texts(read_table(spark, data_dir, "documents")).select(
+        "doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset", "padded_length")
+
+
+def spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every common word of the documents with the more frequent word that it is a variant of."""
+    words = saved(spelling.count_words(read_table(spark, data_dir, "documents")), "words")
+    return spelling.group_variants(words)
