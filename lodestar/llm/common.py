@@ -7,6 +7,7 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -87,3 +88,23 @@ def text_slices(batches: Iterator[pa.RecordBatch], column: int = 1, size: int =
             end = max(start + 1, int(np.searchsorted(ends, before + size, "right")))
             yield batch.slice(start, end - start)
             start = end
+
+
+def bit_marks(keys: DataFrame, column: str, bits: int) -> Broadcast:
+    """A bit for each remainder of the whole numbers in ``column``, to leave out most other rows before a shuffle.
+
+    It has the same size for any number of keys; the more bits are set, the more
+    rows pass, and the join that follows sorts them out.
+    """
+    place = f"pmod({column}, {bits})"
+    found = (keys.selectExpr(f"shiftright({place}, 6) as at", f"shiftleft(1L, cast({place} % 64 as int)) as bit")
+             .groupBy("at").agg(F.bit_or("bit").alias("bits")).toPandas())
+    marks = np.zeros(bits // 64, np.uint64)
+    marks[found["at"].to_numpy(np.int64)] = found["bits"].to_numpy(np.int64).view(np.uint64)
+    return keys.sparkSession.sparkContext.broadcast(marks)
+
+
+def marked(marks: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    """Which of the 64-bit ``keys`` may be among those that :func:`bit_marks` has seen."""
+    at = keys & np.int64(64 * len(marks) - 1)
+    return (marks[at >> 6] >> (at & 63).astype(np.uint64) & np.uint64(1)).astype(bool)

@@ -22,7 +22,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lodestar.llm.common import id_and_text, map_texts, saved
+from lodestar.llm.common import bit_marks, id_and_text, map_texts, marked, saved
 
 # Units of measure and money, singular and plural, as they follow or hold numbers.
 UNITS = frozenset("""mm cm m km inch inches foot feet yard yards mile miles mg g kg gram grams kilogram kilograms ounce
@@ -46,6 +46,8 @@ NUMBER = re.compile(r"[-+]?[$€£]?\d[\d.,:/]*%?")
 EDGES = " \t\n.,;:!?\"'()[]{}«»„“”‚‘’…*_`"
 NUM, NAME, UNIT = "<num>", "<name>", "<unit>"
 SLOTS = (NUM, NAME, UNIT)
+SLOT_HASHES = np.array([*map(xxhash.xxh3_64_intdigest, SLOTS)], np.uint64)
+MARKS = 2**27  # bits that tell which windows may be of an item
 
 
 def _word(raw: str) -> tuple[str, str, bool, bool, bool, bool, bool]:
@@ -91,15 +93,29 @@ def template(text: str | None, opening_names: bool = False, known: dict | None =
     return kinds, values, places
 
 
-def window_hashes(kinds: list[str], width: int) -> np.ndarray:
-    """A 64-bit hash for each window of ``width`` template words; a shorter text has none."""
-    if len(kinds) < width:
-        return np.empty(0, np.int64)
-    words = np.array([*map(xxhash.xxh3_64_intdigest, kinds)], np.uint64)
-    out = np.full(len(words) - width + 1, width, np.uint64)
+def _rolled(words: list[str], width: int) -> tuple[np.ndarray, np.ndarray]:
+    """A 64-bit hash for each word and for each window of ``width`` words."""
+    hashes = np.array([*map(xxhash.xxh3_64_intdigest, words)], np.uint64)
+    out = np.full(len(hashes) - width + 1, width, np.uint64)
     for k in range(width):
-        out = (out ^ words[k:k + len(out)]) * np.uint64(0x9E3779B97F4A7C15)
+        out = (out ^ hashes[k:k + len(out)]) * np.uint64(0x9E3779B97F4A7C15)
         out ^= out >> np.uint64(29)
+    return hashes, out
+
+
+def window_hashes(kinds: list[str], values: list[str], width: int) -> np.ndarray:
+    """A 64-bit hash for each window of ``width`` template words; a shorter text has none.
+
+    Windows with fewer than three ordinary words say nothing without their
+    values, as in a table of numbers, so for them the values are hashed.
+    """
+    if len(kinds) < width:
+        return np.empty(0, np.int64)
+    hashes, out = _rolled(kinds, width)
+    ordinary = np.cumsum(np.append(0, ~np.isin(hashes, SLOT_HASHES)))
+    bare = ordinary[width:] - ordinary[:-width] < 3
+    if bare.any():
+        out[bare] = ~_rolled(values, width)[1][bare]
     return out.view(np.int64)
 
 
@@ -148,7 +164,7 @@ def chains(windows: list[tuple[int, int, int]], drift: int) -> list[list[int]]:
 
 def find_items(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                item_id_col: str = "item_id", item_text_col: str = "text", width: int = 8,
-               min_cover_percent: int = 60, drift: int = 8, filter_windows: int = 2_000_000) -> DataFrame:
+               min_cover_percent: int = 60, drift: int = 8) -> DataFrame:
     """Benchmark items in documents: ``doc_id, item_id, position, n_words, cover_percent, reworded``.
 
     ``position`` is the word at which the item begins in the document,
@@ -156,12 +172,9 @@ def find_items(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", text_c
     lie in matched windows, ``reworded`` whether a slot holds another value than
     in the item. Between two windows, up to ``drift`` words can be added or missing.
     Items of fewer than ``width`` template words are matched by one shorter window
-    if they have five words at least, shorter ones not at all. If little but names
-    is in such an item, its values must be the same. Null texts hold nothing; rows
-    without an id are not reported; repeated rows are reported once.
-
-    Up to ``filter_windows`` different item windows travel to the tasks, so only
-    document windows that match are shuffled; with more, all are. The result is the same.
+    if they have five words at least, shorter ones not at all. Windows that hold
+    little but numbers, names and units count only with the same values. Null texts
+    hold nothing; rows without an id are not reported; repeated rows are reported once.
     """
     texts = id_and_text(docs, id_col, text_col).where("doc_id is not null and text is not null")
     kind = texts.dtypes[0][1]
@@ -169,42 +182,33 @@ def find_items(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", text_c
     item_kind = asked.dtypes[0][1]
 
     def item_windows(ids, rows):
-        out = {k: [] for k in ("item_id", "item_at", "item_end", "n_words", "width", "exact", "hash", "places", "item_values")}
+        out = {k: [] for k in ("item_id", "item_at", "item_end", "n_words", "width", "hash", "places", "item_values")}
         known = {}
         for i, text in zip(ids, rows, strict=True):
             for kinds, values, places in _readings(text, known):
                 size = min(width, len(kinds))
                 if places[-1] < min(5, width):
                     continue
-                exact = size < min(5, width) and sum(k not in SLOTS for k in kinds) < 3
-                for at, h in enumerate(window_hashes(kinds, size).tolist()):
+                for at, h in enumerate(window_hashes(kinds, values, size).tolist()):
                     slots = _slots(kinds, at, size)
-                    row = (i, places[at], places[at + size], places[-1], size, exact, h,
+                    row = (i, places[at], places[at + size], places[-1], size, h,
                            [places[k] for k in slots], [values[k] for k in slots])
                     for column, value in zip(out.values(), row, strict=True):
                         column.append(value)
         return out
 
-    wanted = saved(map_texts(asked, f"item_id {item_kind}, item_at int, item_end int, n_words int, width int, exact boolean, "
+    wanted = saved(map_texts(asked, f"item_id {item_kind}, item_at int, item_end int, n_words int, width int, "
                                     "hash bigint, places array<int>, item_values array<string>", item_windows), "item-windows")
     widths = sorted(r["width"] for r in wanted.select("width").distinct().collect())  # at most ``width``
-    hashes = wanted.select("hash").distinct()
-    few = hashes.limit(filter_windows + 1).count() <= filter_windows
-    shared = docs.sparkSession.sparkContext.broadcast(
-        np.sort(hashes.toPandas()["hash"].to_numpy(np.int64)) if few else None)
+    shared = bit_marks(wanted, "hash", MARKS)
 
     def text_windows(ids, rows):
         out = {k: [] for k in ("doc_id", "doc_at", "hash", "doc_values")}
-        wanted_hashes, known = shared.value, {}
+        marks, known = shared.value, {}
         for i, text in zip(ids, rows, strict=True):
             for (kinds, values, places), size in product(_readings(text, known), widths):
-                found = window_hashes(kinds, size)
-                if wanted_hashes is None:
-                    at = range(len(found))
-                elif len(wanted_hashes):
-                    at = np.flatnonzero(wanted_hashes[np.minimum(np.searchsorted(wanted_hashes, found), len(wanted_hashes) - 1)] == found).tolist()
-                else:
-                    at = ()
+                found = window_hashes(kinds, values, size)
+                at = np.flatnonzero(marked(marks, found)).tolist()
                 for k in at:
                     out["doc_id"].append(i)
                     out["doc_at"].append(places[k])
@@ -213,7 +217,7 @@ def find_items(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", text_c
         return out
 
     found = map_texts(texts, f"doc_id {kind}, doc_at int, hash bigint, doc_values array<string>", text_windows)
-    matches = found.join(wanted, "hash").where("not exact or item_values = doc_values")
+    matches = found.join(wanted, "hash")
 
     def judge(rows: pd.DataFrame) -> pd.DataFrame:
         """All occurrences of one item in one document."""

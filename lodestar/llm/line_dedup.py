@@ -197,13 +197,15 @@ class LineIndex:
     def drop_repeated(self, docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
         """Texts of indexed documents without repeated lines, which stay in the largest id that holds them.
 
-        Returns ``doc_id, n_lines, n_dropped, text``; other lines are joined by
-        a newline. A null text counts as one empty line. Documents that were not
+        Returns ``doc_id, n_lines, n_dropped, text, text_hash``; other lines are
+        joined by a newline, and the hash is Spark's ``xxhash64`` of the text as it
+        was. Repeated rows give repeated results. A null text counts as one empty line. Documents that were not
         inserted, or have no id, keep all their lines.
         """
         drops = (self._found().join(self.repeated, "key").where("doc_id < last_doc")
                  .groupBy("doc_id").agg(F.collect_set("key").alias("gone")))
-        texts = id_and_text(docs, id_col, text_col).withColumn("doc_id", F.col("doc_id").cast("bigint"))
+        texts = (id_and_text(docs, id_col, text_col).withColumn("doc_id", F.col("doc_id").cast("bigint"))
+                 .withColumn("text_hash", F.xxhash64("text")))
         low = self.min_chars
 
         def keep(batches):
@@ -220,15 +222,15 @@ class LineIndex:
                         rows.append((len(lines), len(lines) - len(kept), "\n".join(kept)))
                     yield pa.RecordBatch.from_arrays(
                         [part.column("doc_id"), *(pa.array(x, t) for x, t in zip(
-                            zip(*rows, strict=True), (pa.int64(), pa.int64(), pa.string()), strict=True))],
-                        ["doc_id", "n_lines", "n_dropped", "text"])
+                            zip(*rows, strict=True), (pa.int64(), pa.int64(), pa.string()), strict=True)), part.column("text_hash")],
+                        ["doc_id", "n_lines", "n_dropped", "text", "text_hash"])
 
         return (texts.join(drops, "doc_id", "left")
-                .mapInArrow(keep, "doc_id bigint, n_lines bigint, n_dropped bigint, text string"))
+                .mapInArrow(keep, "doc_id bigint, n_lines bigint, n_dropped bigint, text string, text_hash bigint"))
 
 
 def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", **options) -> DataFrame:
-    """Index all documents and drop their repeated lines: ``doc_id, n_lines, n_dropped, text``."""
+    """Index all documents and drop their repeated lines, as :meth:`LineIndex.drop_repeated` returns it."""
     index = LineIndex(docs.sparkSession, **options)
     index.insert(docs, id_col, text_col)
     return index.drop_repeated(docs, id_col, text_col)

@@ -87,9 +87,9 @@ class WordEncoder:
         """The token ids of all texts in a row, and where each text begins and ends; a null text has none."""
         if self._tokenizer is None:
             self._start()
-        if len(self._known) > self.remembered:
-            self._known.clear()
-            self._pieces.clear()
+        for known in (self._known, self._pieces):
+            if len(known) > self.remembered:
+                known.clear()
         words = pc.ascii_split_whitespace(texts.fill_null(""))
         coded = words.flatten().dictionary_encode()
         distinct = coded.dictionary.to_numpy(zero_copy_only=False).tolist()  # much faster than to_pylist

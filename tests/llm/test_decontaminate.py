@@ -11,9 +11,8 @@ def test_reworded_questions_are_found_if_their_slots_agree(spark):
             (7, ITEM + " " + ITEM), (8, "the few words")]
     docs = spark.createDataFrame(rows, "doc_id bigint, text string")
     items = spark.createDataFrame([(10, ITEM), (11, None), (12, "the few words"), (None, ITEM)], "item_id bigint, text string")
-    for limit in (1000, 0):
-        got = sorted((r.doc_id, r.item_id, r.reworded) for r in find_items(docs, items, filter_windows=limit).collect())
-        assert got == [(1, 10, False), (2, 10, True), (7, 10, False), (7, 10, False)]
+    got = sorted((r.doc_id, r.item_id, r.reworded) for r in find_items(docs, items).collect())
+    assert got == [(1, 10, False), (2, 10, True), (7, 10, False), (7, 10, False)]
     assert find_items(docs.limit(0), items).count() == 0
     assert find_items(docs, items.limit(0)).count() == 0
 
@@ -54,3 +53,9 @@ def test_different_values_may_become_equal(spark):
     both = item.replace("3", "4").replace("5", "4")
     clash = item.replace("3 apples", "6 apples")
     assert holds(spark, item, [both, clash]) == [0]
+
+
+def test_rows_of_numbers_count_only_with_their_values(spark):
+    item = "Add up " + " ".join(str(7 * k % 101) for k in range(40))  # made-up numbers
+    table = " ".join(str(31 * k % 997) for k in range(2000))
+    assert holds(spark, item, [table, table + " " + item + " " + table, "Add up the rest. " + table]) == [1]
