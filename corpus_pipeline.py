@@ -2,7 +2,10 @@
 
 Each stage takes ``(spark, docs, data_dir)`` and works on what the one before
 has kept. Stages are written to shared storage and read again, so a stopped
-run loses one stage at most.
+run loses one stage at most. All stages take empty tables, null texts, which are
+kept as long as nothing speaks against them, and further columns. Rows without an
+id are judged by their toxicity only. A row that is there several times comes out
+of the near-duplicate stage once.
 """
 
 from __future__ import annotations
@@ -24,19 +27,23 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str, threshold: f
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents without the long lines that many of them share; each such line stays in the last one."""
-    kept = line_dedup.drop_repeated_lines(docs).where("n_dropped > 0").select("doc_id", F.col("text").alias("_kept"))
-    joined = docs.join(saved(kept, "shortened-texts"), "doc_id", "left")
-    changed = {"text": F.coalesce("_kept", "text")}
-    if "n_chars" in docs.columns:
-        changed["n_chars"] = (F.when(F.col("_kept").isNull(), F.col("n_chars"))
-                              .otherwise(F.char_length("_kept")).cast(docs.schema["n_chars"].dataType))
-    return joined.withColumns(changed).select(docs.columns)
+    kept = (line_dedup.drop_repeated_lines(docs).where("n_dropped > 0").dropDuplicates(["doc_id", "text_hash"])
+            .select("doc_id", "text_hash", F.col("text").alias("_kept")))
+    kept = saved(kept, "shortened-texts")
+    joined = docs.join(kept, (docs["doc_id"] == kept["doc_id"]) & (F.xxhash64(docs["text"]) == kept["text_hash"]), "left")
+    text = F.coalesce("_kept", docs["text"]).alias("text")
+    length = lambda c: F.when(F.col("_kept").isNull(), docs[c]).otherwise(F.char_length("_kept")).cast(docs.schema[c].dataType)
+    return joined.select([text if c == "text" else length(c).alias(c) if c == "n_chars" else docs[c] for c in docs.columns])
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """One document of each group of near duplicates: the one with the smallest id."""
-    copies = near_dedup.near_duplicates(docs).where("doc_id != component_id").select("doc_id")
-    return docs.join(saved(copies, "copies"), "doc_id", "left_anti").select(docs.columns)
+    """One document of each group of near duplicates: the one with the smallest id, and one row of it."""
+    found = saved(near_dedup.near_duplicates(docs).groupBy("doc_id")
+                  .agg(F.count("*").alias("n_rows"), F.min("component_id").alias("component_id"))
+                  .where("doc_id != component_id or n_rows > 1 and doc_id is not null"), "copies")
+    again = (docs.join(found.where("doc_id = component_id"), "doc_id", "left_semi").groupBy("doc_id")
+             .agg(F.min_by(F.struct(docs.columns), F.coalesce("text", F.lit(""))).alias("row")).select("row.*"))
+    return docs.join(found, "doc_id", "left_anti").select(docs.columns).unionByName(again)
 
 
 def drop_benchmark_items(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
