@@ -7,7 +7,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lodestar.functions.text import strip_ws
+from lodestar.functions.text import WHITESPACE_RE, strip_ws
+from lodestar.operators.relational import running_totals
 
 OFFSET_RE = "^[0-9]+(\\.0)?$"
 
@@ -165,11 +166,46 @@ PUNCT_RE = "[!\"#$%&'()*+,\\-./:;<=>?@\\[\\\\\\]^_`{|}~]"
 
 
 def normalize_answer(c: Column) -> Column:
-    """Lower case, punctuation and the articles a/an/the removed, white space collapsed, as tokens."""
-    x = F.regexp_replace(F.lower(c), PUNCT_RE, "")
-    x = F.regexp_replace(x, "\\b(a|an|the)\\b", " ")
-    toks = F.split(F.trim(F.regexp_replace(x, "\\s+", " ")), " ")
-    return F.filter(toks, lambda t: t != "")
+    """The words of an answer in lower case, without punctuation and the articles a, an and the."""
+    words = F.split(F.regexp_replace(F.lower(c), PUNCT_RE, ""), WHITESPACE_RE)
+    return F.filter(words, lambda w: (w != "") & ~w.isin(ARTICLES))
+
+
+def answer_scores(p: Column, g: Column) -> tuple[Column, Column]:
+    """Exact match and F1 of two lists of words: shared words, with repeats, against both lengths."""
+    shared = F.aggregate(F.array_distinct(p), F.lit(0), lambda total, w: total + F.least(
+        F.size(F.filter(p, lambda x: x == w)), F.size(F.filter(g, lambda x: x == w))))
+    f1 = F.when((F.size(p) == 0) & (F.size(g) == 0), 1.0).otherwise(2 * shared / (F.size(p) + F.size(g)))
+    return (p == g).cast("double"), f1
+
+
+def best_threshold(answered: DataFrame, tolerance: float = 1e-9) -> DataFrame:
+    """The no-answer threshold at which predictions score best: ``metric, value, threshold``.
+
+    ``answered`` has a row per question: ``prediction``, ``answer`` (NULL is empty)
+    and ``score``, how much speaks against answering. At a threshold, questions up
+    to it are answered with their prediction, the others with an empty text. From
+    one score to the next only the questions of that score change, so running
+    totals over the distinct scores give the mean at every threshold. Tried are 0
+    and all scores; of equally good ones, the smallest counts.
+    """
+    words = lambda c: normalize_answer(F.coalesce(c, F.lit("")))
+    rows = answered.select("score", words("prediction").alias("p"), words("answer").alias("g"))
+    with_answer, without = answer_scores(F.col("p"), F.col("g")), answer_scores(F.array().cast("array<string>"), F.col("g"))
+    metrics = ["exact", "f1"]
+    scored = rows.select("score", *[x.alias(f"{m}_{kind}") for kind, pair in (("with", with_answer), ("without", without))
+                                    for m, x in zip(metrics, pair, strict=True)]).checkpoint()
+    base = scored.agg(F.count("*").alias("n"), *[F.sum(f"{m}_without").alias(m) for m in metrics]).first()
+    gains = scored.groupBy("score").agg(*[F.sum(F.col(f"{m}_with") - F.col(f"{m}_without")).alias(m) for m in metrics])
+    zero = scored.sparkSession.range(1).select(F.lit(0.0).alias("score"), *[F.lit(0.0).alias(m) for m in metrics])
+    gains = gains.unionByName(zero).groupBy("score").agg(*[F.sum(m).alias(m) for m in metrics])
+    totals = running_totals(gains, [F.col("score")], metrics)
+    value = lambda m: 100 * (F.lit(base[m]) + F.col(f"{m}_cum")) / base["n"]
+    tried = totals.select("score", F.inline(F.array(*[F.struct(F.lit(m).alias("metric"), value(m).alias("value")) for m in metrics])))
+    tried = tried.where("value is not null").checkpoint()
+    best = tried.groupBy("metric").agg(F.max("value").alias("best"))  # one row for each metric
+    return (tried.join(F.broadcast(best), "metric").where(F.col("value") >= F.col("best") - tolerance)
+            .groupBy("metric").agg(F.max("best").alias("value"), F.min("score").alias("threshold")))
 
 
 def qa_metrics(predicted: DataFrame, gold: DataFrame) -> DataFrame:
@@ -178,13 +214,7 @@ def qa_metrics(predicted: DataFrame, gold: DataFrame) -> DataFrame:
     p = normalize_answer(F.coalesce("prediction", F.lit("")))
     g = normalize_answer(F.when(F.col("is_impossible"), F.lit("")).otherwise(F.coalesce("answer", F.lit(""))))
     j = j.select("is_impossible", p.alias("p"), g.alias("g"))
-    common = F.aggregate(F.transform(F.array_distinct("p"), lambda t: F.least(
-        F.size(F.filter("p", lambda x: x == t)), F.size(F.filter("g", lambda x: x == t)))), F.lit(0), lambda a, v: a + v)
-    em = (F.col("p") == F.col("g")).cast("double")
-    prec = common / F.size("p")
-    rec = common / F.size("g")
-    f1 = (F.when((F.size("p") == 0) | (F.size("g") == 0), em)
-          .when(common == 0, F.lit(0.0)).otherwise(2 * prec * rec / (prec + rec)))
+    em, f1 = answer_scores(F.col("p"), F.col("g"))
     scored = j.select(F.when(F.col("is_impossible"), "unanswerable").otherwise("answerable").alias("subset"),
                       em.alias("em"), f1.alias("f1"))
     agg = scored.rollup("subset").agg((F.avg("em") * 100).alias("exact"), (F.avg("f1") * 100).alias("f1"),

@@ -117,6 +117,26 @@ def chop(panel: DataFrame, length: int | None = None) -> DataFrame:
                     "test_values"))
 
 
+def with_validation(panel: DataFrame) -> DataFrame:
+    """Cut the last horizon of the history off as ``validation_values`` and the rest to the frequency's chop length.
+
+    Series with less history than that, and those of unknown frequencies, get NULL in ``train_values``.
+    """
+    length, n = _lookup(CHOP_LENGTHS, F.col("frequency")), F.size("train_values")
+    rest = n - horizon()
+    return panel.withColumns({
+        "train_values": F.when(rest >= length, F.slice("train_values", rest - length + 1, length)),
+        "validation_values": F.when(rest >= length, F.slice("train_values", rest + 1, horizon()))})
+
+
+def category_indicators(panel: DataFrame) -> DataFrame:
+    """Add ``indicators``: a 0 or 1 for each category among the frequency's series, in ascending order."""
+    categories = panel.groupBy("frequency").agg(F.sort_array(F.collect_set("category")).alias("_all"))
+    return (panel.join(F.broadcast(categories), "frequency")  # one row for each frequency
+            .withColumn("indicators", F.transform("_all", lambda c: F.coalesce((c == F.col("category")).cast("int"), F.lit(0))))
+            .drop("_all"))
+
+
 def sliding_windows(panel: DataFrame, b: int | None = None, h: int | None = None) -> DataFrame:
     """Rows (i, y[i-B..i-1], y[i..i+H-1]) for B <= i < n - H; B = H = the preset horizon by default."""
     H = F.lit(h) if h is not None else horizon()

@@ -101,10 +101,11 @@ def soft_dtw_batch(y: np.ndarray, f: np.ndarray, gamma: float):
 
 
 def soft_dtw_scores(scored: DataFrame, gamma: float = 0.01, alpha: float = 0.5) -> DataFrame:
-    """Per series: soft-DTW loss between y and f, and the shape-time score.
+    """Per series: soft-DTW loss between y and f, the shape-time score and the delay.
 
     ``scored`` has series_id, frequency, test_values (y) and f of equal length.
-    score = alpha * loss + (1 - alpha) * sum A[i,j] (i-j)^2 / H^2.
+    score = alpha * loss + (1 - alpha) * sum A[i,j] (i-j)^2 / H^2. The delay is the
+    mean of j - i under the alignment A: positive if f shows the pattern of y too late.
     """
     def run(batches):
         for pdf in batches:
@@ -112,6 +113,7 @@ def soft_dtw_scores(scored: DataFrame, gamma: float = 0.01, alpha: float = 0.5)
             fs = [np.asarray(v, dtype=float) for v in pdf["f"]]
             loss = np.full(len(pdf), np.nan)
             score = np.full(len(pdf), np.nan)
+            delay = np.full(len(pdf), np.nan)
             by_len = {}
             for k, (y, f) in enumerate(zip(ys, fs)):
                 if len(y) and len(y) == len(f) and np.all(np.isfinite(f)):
@@ -121,13 +123,14 @@ def soft_dtw_scores(scored: DataFrame, gamma: float = 0.01, alpha: float = 0.5)
                 idx = np.arange(h)
                 w = (idx[:, None] - idx[None, :]) ** 2
                 temporal = (A * w).sum(axis=(1, 2)) / (h * h)
+                delay[ks] = (A * (idx[None, :] - idx[:, None])).sum(axis=(1, 2)) / A.sum(axis=(1, 2))
                 loss[ks] = lb
                 score[ks] = alpha * lb + (1 - alpha) * temporal
             yield pd.DataFrame({"series_id": pdf["series_id"], "frequency": pdf["frequency"],
-                                "loss": loss, "score": score})
+                                "loss": loss, "score": score, "delay": delay})
 
     return scored.select("series_id", "frequency", "test_values", "f").mapInPandas(
-        run, "series_id string, frequency string, loss double, score double")
+        run, "series_id string, frequency string, loss double, score double, delay double")
 
 
 # -- partial autocorrelation --------------------------------------------------------

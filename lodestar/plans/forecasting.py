@@ -14,6 +14,9 @@ from lodestar.operators import forecasters as fcs
 from lodestar.operators import series as ser
 from lodestar.operators import series_models as sm
 from lodestar.operators.relational import dense_index
+from lodestar.session import run_dir
+from lodestar.sources.files import read_ragged_series
+from lodestar.sources.sinks import write_partitioned
 from lodestar.sources.tables import read_table
 
 
@@ -98,6 +101,28 @@ def series_length_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     return ser.length_stats(_panel(spark, data_dir))
 
 
+def training_panel(spark: SparkSession, train_path: str, test_path: str, series: DataFrame, path: str | None = None) -> DataFrame:
+    """Build a training panel from wide series files and write it partitioned by frequency.
+
+    The files lie in folders ``frequency=<name>``; ``series`` has the ``category``
+    of each ``series_id``. A series has training, validation and test values and
+    0/1 indicators of its category. The share of series that are too short is
+    written beside the panel, to ``<path>_dropped``.
+    """
+    path = path or run_dir(spark, "training-panel")
+    train = read_ragged_series(spark, train_path).withColumnRenamed("values", "train_values")
+    test = read_ragged_series(spark, test_path).select("series_id", "frequency", F.col("values").alias("test_values"))
+    panel = train.join(series.select("series_id", "category"), "series_id").join(test, ["series_id", "frequency"], "left")
+    panel = ser.with_validation(ser.category_indicators(panel)).checkpoint()
+    (panel.groupBy("frequency").agg(F.avg(F.col("train_values").isNull().cast("int")).alias("dropped_share"))
+     .write.json(path + "_dropped"))
+    columns = ["series_id", "frequency", "category", "indicators", "train_values", "validation_values", "test_values"]
+    write_partitioned(panel.where("train_values is not null").select(columns), path, ["frequency"], spread_by=["series_id"],
+                      files_per_value=int(spark.conf.get("spark.sql.shuffle.partitions")))
+    schema = panel.select(columns).schema
+    return spark.read.schema(schema).parquet(path).select(columns)
+
+
 def chop_length(spark: SparkSession, data_dir: str) -> DataFrame:
     """The length to which a frequency's series can be cut while a training window still fits; -1 if none is that long."""
     panel = _panel(spark, data_dir).where(F.col("frequency").isin(*ser.PRESETS))
@@ -163,6 +188,11 @@ def shape_time_score(spark: SparkSession, data_dir: str, alpha: float = 0.5, gam
     return s.groupBy("frequency").agg(F.avg("score").alias("score"))
 
 
+def forecast_timing(spark: SparkSession, data_dir: str, gamma: float = 0.01) -> DataFrame:
+    """How many steps late (or, if negative, early) each series' seasonal naive forecast is."""
+    return sm.soft_dtw_scores(_naive_for_dtw(spark, data_dir), gamma).select("series_id", "delay")
+
+
 def adf_test(spark: SparkSession, data_dir: str) -> DataFrame:
     return sm.adf_tests(_panel(spark, data_dir))
 
