@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lodestar.operators.series import PRESETS
+from lodestar.operators.series_models import smooth_batch
 
 CATEGORIES = ["Macro", "Micro", "Demographic", "Industry", "Finance", "Other"]
 INPUT_WIDTH = {"Yearly": 4, "Quarterly": 4, "Monthly": 12, "Weekly": 1, "Daily": 7, "Hourly": 24}
@@ -74,25 +75,6 @@ def basis_forecast(panel: DataFrame, lookback: dict | None = None, trend: int =
 RATE_GRID = [0.1, 0.3, 0.5, 0.7, 0.9]
 
 
-def _smooth_grid(y: np.ndarray, m: int):
-    """Multiplicative smoothing for every (alpha, gamma) of the grid at once; best by one-step error."""
-    A, G = np.meshgrid(RATE_GRID, RATE_GRID, indexing="ij")
-    a, g = A.ravel(), G.ravel()
-    k, n = len(a), len(y)
-    s = np.ones((k, n + m))
-    lv = np.empty((k, n))
-    err = np.zeros(k)
-    for t in range(n):
-        if t == 0:
-            lv[:, 0] = y[0] / s[:, 0]
-        else:
-            err += (y[t] - lv[:, t - 1] * s[:, t]) ** 2
-            lv[:, t] = a * y[t] / s[:, t] + (1 - a) * lv[:, t - 1]
-        s[:, t + m] = g * y[t] / lv[:, t] + (1 - g) * s[:, t]
-    best = int(np.argmin(err))
-    return a[best], g[best], lv[best], s[best]
-
-
 def _features(y, lv, s, t, width, cat_vec):
     x = y[t - width + 1:t + 1] / s[t - width + 1:t + 1] / lv[t]
     return np.concatenate([x, cat_vec, [1.0]])
@@ -106,23 +88,33 @@ def _cat_vec(cat):
 
 
 def smoothed_states(panel: DataFrame) -> DataFrame:
-    """Per series: chosen rates, levels and seasonal indices s[0 .. n + m - 1]."""
+    """Add ``alpha, gamma, levels, seasons``: the rates with the smallest one-step error, levels and seasonal indices.
+
+    They are NULL for series with under two values or with values that are not
+    above zero, which cannot be divided into a level and a season.
+    """
+    alpha, gamma = (rates.ravel() for rates in np.meshgrid(RATE_GRID, RATE_GRID, indexing="ij"))
+
     def run(batches):
-        for pdf in batches:
+        for rows in batches:
+            usable = [y is not None and len(y) > 1 and bool((np.asarray(y, float) > 0).all()) for y in rows["train_values"]]
+            found = iter(smooth_batch(rows[usable], alpha, gamma))
             out = []
-            for sid, fq, y in zip(pdf["series_id"], pdf["frequency"], pdf["train_values"]):
-                y = np.asarray(y, dtype=float)
-                m = PRESETS.get(fq, (1, 1))[0]
-                if len(y) < 2 or np.any(y <= 0):
-                    out.append((sid, None, None, None, None))
-                    continue
-                a, g, lv, s = _smooth_grid(y, m)
-                out.append((sid, float(a), float(g), lv.tolist(), s.tolist()))
-            yield pd.DataFrame(out, columns=["series_id", "alpha", "gamma", "levels", "seasons"])
+            for ok in usable:
+                if ok:
+                    levels, seasons, errors = next(found)
+                    best = int(errors.argmin())
+                    out.append((alpha[best], gamma[best], levels[best], seasons[best]))
+                else:
+                    out.append((None, None, None, None))
+            yield rows.assign(**{name: list(c) for name, c in zip(("alpha", "gamma", "levels", "seasons"), zip(*out, strict=True), strict=True)}
+                              if out else {"alpha": [], "gamma": [], "levels": [], "seasons": []})
+
+    return panel.mapInPandas(run, _schema(panel) + ", alpha double, gamma double, levels array<double>, seasons array<double>")
+
 
-    states = panel.select("series_id", "frequency", "train_values").mapInPandas(
-        run, "series_id string, alpha double, gamma double, levels array<double>, seasons array<double>")
-    return panel.join(states, "series_id")
+def _schema(df: DataFrame) -> str:
+    return ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in df.schema)
 
 
 def normal_equations(states: DataFrame) -> DataFrame:
@@ -172,34 +164,31 @@ def solve_heads(eqs: DataFrame, ridge: float = 1.0) -> dict:
 
 
 def hybrid_forecast(panel: DataFrame, ridge: float = 1.0) -> DataFrame:
-    """Forecast each series' horizon: shared ridge head on its last normalised window, restored by
-    its level and seasonal indices (the last cycle repeated), floored at 0."""
-    states = smoothed_states(panel).persist()
-    heads = solve_heads(normal_equations(states), ridge)
-    spark = panel.sparkSession
-    bc = spark.sparkContext.broadcast({k: v.tolist() for k, v in heads.items()})
+    """Add each series' ``forecast`` of its horizon.
+
+    A ridge head shared by the frequency's series is applied to the last
+    normalised window and brought back by the series' level and seasonal indices
+    (the last cycle repeated), with 0 as the least value. Series that cannot be
+    smoothed or are shorter than the window repeat their last season; only a
+    series without values or of an unknown frequency has a NULL forecast.
+    """
+    states = smoothed_states(panel).checkpoint()
+    heads, columns = solve_heads(normal_equations(states), ridge), panel.columns
+
+    def forecast(fq, cat, y, levels, seasons) -> list[float] | None:
+        if fq not in PRESETS or y is None or not len(y):
+            return None
+        y, (m, h) = np.asarray(y, float), PRESETS[fq]
+        n, width = len(y), INPUT_WIDTH[fq]
+        if levels is None or fq not in heads or n < width:
+            return y[-min(m, n):][np.arange(h) % min(m, n)].tolist()
+        levels, seasons = np.asarray(levels, float), np.asarray(seasons, float)
+        z = _features(y, levels, seasons, n - 1, width, _cat_vec(cat)) @ heads[fq]
+        return np.maximum(0.0, z * levels[-1] * seasons[n + np.arange(h) % m]).tolist()
 
     def run(batches):
-        W = {k: np.array(v) for k, v in bc.value.items()}
-        for pdf in batches:
-            out = []
-            for sid, fq, cat, y, lv, s in zip(pdf["series_id"], pdf["frequency"], pdf["category"],
-                                              pdf["train_values"], pdf["levels"], pdf["seasons"]):
-                if lv is None or fq not in W:
-                    out.append((sid, None))
-                    continue
-                y, lv, s = np.asarray(y, float), np.asarray(lv, float), np.asarray(s, float)
-                m, h = PRESETS[fq]
-                width = INPUT_WIDTH[fq]
-                n = len(y)
-                if n < width:
-                    out.append((sid, None))
-                    continue
-                z = _features(y, lv, s, n - 1, width, _cat_vec(cat)) @ W[fq]
-                season = np.array([s[n + (j % m)] for j in range(h)])
-                out.append((sid, np.maximum(0.0, z * lv[n - 1] * season).tolist()))
-            yield pd.DataFrame(out, columns=["series_id", "forecast"])
-
-    fc = states.select("series_id", "frequency", "category", "train_values", "levels", "seasons").mapInPandas(
-        run, "series_id string, forecast array<double>")
-    return panel.join(fc, "series_id")
+        for rows in batches:
+            read = (rows[c] for c in ("frequency", "category", "train_values", "levels", "seasons"))
+            yield rows[columns].assign(forecast=[forecast(*row) for row in zip(*read, strict=True)])
+
+    return states.drop("alpha", "gamma").mapInPandas(run, _schema(panel) + ", forecast array<double>")

@@ -6,32 +6,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lodestar.functions.values import seeded_uniform
+from lodestar.operators.nearest import nearest_rows
 from lodestar.operators.relational import dense_index
 
-CURVE_BITS = 60
-REACH = 3  # neighbours on either side along the curve
-
-
-def _curve_place(scaled: list):
-    """Place of numbers in [0, 1] on a Z-order curve: their binary digits, interleaved."""
-    bits = max(1, CURVE_BITS // len(scaled))
-    cells = [F.least(F.floor(c * 2 ** bits), F.lit(2 ** bits - 1)).cast("bigint") for c in scaled[:CURVE_BITS]]
-    place = F.lit(0).cast("bigint")
-    for bit in reversed(range(bits)):
-        for cell in cells:
-            place = F.shiftleft(place, 1).bitwiseOR(F.shiftright(cell, bit).bitwiseAND(F.lit(1)))
-    return place
-
-
-def balance_classes(rows: DataFrame, label: str, key: str, seed: int = 42) -> DataFrame:
+def balance_classes(rows: DataFrame, label: str, key: str, seed: int = 42, k: int = 5) -> DataFrame:
     """Add rows to the rarer class of ``label`` until both classes are equally large.
 
-    Rows of the rare class are numbered along a space-filling curve over their
-    scaled numbers, so that near rows get near places and no row is compared
-    with all others. A new row lies at a random point between a row and one of
-    its neighbours on the curve and has the neighbours' most frequent
-    categories. New rows have ``synthetic`` true and no ``key``; a number that
-    one of the two rows lacks comes from the other. Rows without a label are
+    A new row lies at a random point between a row of the rare class and one of
+    its ``k`` nearest neighbours there, by their scaled numbers, and has the
+    neighbours' most frequent categories. New rows have ``synthetic`` true and no
+    ``key``; a number that one of the two rows lacks comes from the other, and
+    counts as the middle of its range for the distance. Rows without a label are
     left out; with fewer than two rare rows nothing can be added.
     """
     known = rows.where(F.col(label).isNotNull())
@@ -46,18 +31,16 @@ def balance_classes(rows: DataFrame, label: str, key: str, seed: int = 42) -> Da
     ends = rare_rows.agg(*[f(c).alias(f"{n}_{c}") for c in numbers for n, f in (("min", F.min), ("max", F.max))]).first()
     scaled = [F.coalesce((F.col(c) - ends[f"min_{c}"]) / (ends[f"max_{c}"] - ends[f"min_{c}"]), F.lit(0.5))
               for c in numbers if ends[f"min_{c}"] is not None and ends[f"max_{c}"] > ends[f"min_{c}"]]
-    placed = dense_index(rare_rows.withColumn("_curve", _curve_place(scaled) if scaled else F.lit(0)),
-                         [F.col("_curve"), F.col(key)], "_place")
+    placed = dense_index(rare_rows, [F.col(key)], "_place").checkpoint()
+    at = placed.select("_place", *[c.alias(f"_{i}") for i, c in enumerate(scaled or [F.lit(0.5)])])
+    near = nearest_rows(at, at, "_place", at.columns[1:], k, apart=True)
 
-    # Every row goes to the places around its own, so each place gathers its few neighbours.
-    sent = placed.withColumn("_step", F.explode(F.array(*[F.lit(i) for i in range(-REACH, REACH + 1)])))
-    own = F.col("_step") == 0
     values = F.struct(*numbers) if numbers else F.struct(F.lit(0).alias("_none"))
-    around = (sent.groupBy((F.col("_place") + F.col("_step")).alias("_place"))
-              .agg(F.max(F.when(own, values)).alias("_own"),
-                   F.array_sort(F.collect_list(F.when(~own, F.struct("_step", values.alias("v"))))).alias("_near"),
-                   *[F.mode(F.when(~own, F.col(c)), True).alias(c) for c in texts])
-              .where("_own is not null"))
+    others = placed.select(F.col("_place").alias("near"), values.alias("_v"), *texts)
+    around = (near.join(others, "near").groupBy("_place")
+              .agg(F.array_sort(F.collect_list(F.struct("rank", F.col("_v").alias("v")))).alias("_near"),
+                   *[F.mode(c, True).alias(c) for c in texts])
+              .join(placed.select("_place", values.alias("_own")), "_place"))
     missing = many - few
     copies = F.lit(missing // few) + (F.col("_place") < missing % few).cast("int")
     drawn = around.where(copies > 0).withColumn("_copy", F.explode(F.sequence(F.lit(1), copies)))

@@ -70,7 +70,8 @@ def smallest_n(df: DataFrame, n: int, score: str, tie: str, buckets: int = 1024)
     """Exactly the ``n`` rows with the smallest ``score`` (ties by ``tie``), for a score in [0, 1).
 
     Rows are counted per score bucket (a table of ``buckets`` rows); every row
-    below the cut bucket is kept, and only the cut bucket is ranked.
+    below the cut bucket is kept, and only the cut bucket is ranked, over as many
+    tasks as it takes, however many scores are equal.
     """
     if n <= 0:
         return df.limit(0)
@@ -86,7 +87,7 @@ def smallest_n(df: DataFrame, n: int, score: str, tie: str, buckets: int = 1024)
     if cut is None:
         return df
     below = with_b.where(F.col("_b") < cut)
-    w = Window.partitionBy("_b").orderBy(F.col(score), F.col(tie))
-    inside = (with_b.where(F.col("_b") == cut).withColumn("_rn", F.row_number().over(w))
-              .where(F.col("_rn") <= need).drop("_rn"))
+    # A checksum of the row divides rows that are equal in score and tie.
+    order = [F.col(score), F.col(tie), F.xxhash64(*[c for c in df.columns if not df.schema[c].dataType.typeName() == "map"])]
+    inside = dense_index(with_b.where(F.col("_b") == cut), order, "_rn").where(F.col("_rn") < need).drop("_rn")
     return below.unionByName(inside).drop("_b")

@@ -10,6 +10,8 @@ add emphasis. The compound score is ``s / sqrt(s^2 + 15)``.
 
 from __future__ import annotations
 
+import zlib
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -23,11 +25,12 @@ BOOSTERS_UP = ["very", "really", "so", "extremely", "totally", "absolutely", "in
 BOOSTERS_DOWN = ["barely", "hardly", "slightly", "somewhat", "little", "less", "kind", "sort"]
 NEGATION_SCALAR = -0.74
 BOOST = 0.293
+BOOSTERS = dict.fromkeys(BOOSTERS_UP, BOOST) | dict.fromkeys(BOOSTERS_DOWN, -BOOST)
 CAPS_BOOST = 0.733
 EXCLAIM = 0.292
 ALPHA = 15.0
 
-# A small general-purpose English valence lexicon (scale -4..4); callers pass their own for real use.
+# A small general-purpose English valence lexicon (scale -4..4), for texts without a lexicon of their own.
 DEFAULT_LEXICON = {
     "love": 3.2, "loved": 2.9, "happy": 2.7, "joy": 2.8, "good": 1.9, "great": 3.1, "best": 3.2,
     "beautiful": 2.9, "sweet": 2.0, "smile": 1.5, "dream": 1.0, "hope": 1.9, "free": 2.3, "kiss": 1.8,
@@ -42,14 +45,38 @@ def _tok_norm(t: Column) -> Column:
     return F.lower(F.regexp_replace(t, "^\\p{P}+|\\p{P}+$", ""))
 
 
-def with_sentiment(df: DataFrame, text: str, lexicon: dict | None = None, out: str = "s") -> DataFrame:
+def read_lexicon(table: DataFrame) -> dict[str, dict[str, float]]:
+    """A lexicon table (``token, role, value``) by role: 'valence', 'booster' and 'negation'. It has one row for each word."""
+    out = {"valence": {}, "booster": {}, "negation": {}}
+    for r in table.where(F.col("role").isin(*out)).collect():
+        out[r["role"]][r["token"]] = r["value"]
+    return out
+
+
+def _value_of(word: Column, values: dict[str, float], parts: int = 64) -> Column:
+    """A word's value, 0 if it has none. Maps are searched entry by entry, so there are many small ones."""
+    if not values:
+        return F.lit(0.0)
+    maps = [{} for _ in range(parts)]
+    for token, value in values.items():
+        maps[zlib.crc32(token.encode()) % parts][token] = float(value)
+    table = F.array(*[F.create_map(*[F.lit(x) for item in (m or {"": 0.0}).items() for x in item]) for m in maps])
+    return F.coalesce(F.try_element_at(F.get(table, (F.crc32(word) % parts).cast("int")), word), F.lit(0.0))
+
+
+def with_sentiment(df: DataFrame, text: str, lexicon: dict | None = None, out: str = "s",
+                   boosters: dict | None = None, negations: dict | None = None) -> DataFrame:
     """Add a struct column ``out`` (pos, neu, neg, compound) scoring the text column ``text``.
 
+    ``lexicon`` has the valence of words, ``boosters`` what a word adds to the one
+    after it, ``negations`` the factor for the three words after one.
+
     The rules are applied in stages, each a whole-array column computed once,
     so no rule re-evaluates the ones before it.
     """
-    lex = lexicon or DEFAULT_LEXICON
-    lex_map = F.create_map(*[F.lit(x) for kv in lex.items() for x in kv])
+    lex = DEFAULT_LEXICON if lexicon is None else lexicon
+    boosters = BOOSTERS if boosters is None else boosters
+    negations = dict.fromkeys(NEGATIONS, NEGATION_SCALAR) if negations is None else negations
     t = F.col(text)
     d = df.withColumn("_raw", F.filter(F.split(t, WHITESPACE_RE), lambda w: w != ""))
     d = d.withColumn("_w", F.transform("_raw", _tok_norm))
@@ -57,26 +84,25 @@ def with_sentiment(df: DataFrame, text: str, lexicon: dict | None = None, out: s
     d = d.withColumn("_idx", F.when(F.size("_raw") > 0, F.sequence(F.lit(0), F.size("_raw") - 1))
                      .otherwise(F.array().cast("array<int>")))
     d = d.withColumn("_but", F.array_position("_w", "but") - 1)
-    d = d.withColumn("_base", F.transform("_w", lambda w: F.coalesce(F.try_element_at(lex_map, w), F.lit(0.0))
-                                          .cast("double")))
-    w, base, raw = F.col("_w"), F.col("_base"), F.col("_raw")
+    d = d.withColumn("_base", F.transform("_w", lambda w: _value_of(w, lex)))
+    d = d.withColumn("_boost", F.transform("_w", lambda w: _value_of(w, boosters)))
+    d = d.withColumn("_turn", F.transform("_w", lambda w: _value_of(w, negations)))
+    base, raw = F.col("_base"), F.col("_raw")
 
     def adjusted(i):
         b = F.get(base, i)
         sign = F.signum(b)
         caps = F.col("_mixed") & F.get(raw, i).rlike("^[^\\p{Ll}]*\\p{Lu}[^\\p{Ll}]*$")
-        prev = F.get(w, i - 1)
-        boost = (F.when((i > 0) & prev.isin(BOOSTERS_UP), F.lit(BOOST))
-                 .when((i > 0) & prev.isin(BOOSTERS_DOWN), F.lit(-BOOST)).otherwise(0.0))
+        boost = F.when(i > 0, F.get("_boost", i - 1)).otherwise(0.0)
         return b + sign * (F.when(caps, F.lit(CAPS_BOOST)).otherwise(0.0) + boost)
 
     d = d.withColumn("_v1", F.transform("_idx", adjusted))
 
     def scaled(i):
-        negated = (i > 0) & F.exists(F.slice(w, F.greatest(i - 2, F.lit(1)), F.least(i, F.lit(3))),
-                                     lambda x: x.isin(NEGATIONS))
+        before = F.slice("_turn", F.greatest(i - 2, F.lit(1)), F.least(i, F.lit(3)))
+        turned = F.when(i > 0, F.array_min(F.filter(before, lambda x: x != 0)))
         but = F.col("_but")
-        factor = (F.when(negated, F.lit(NEGATION_SCALAR)).otherwise(1.0)
+        factor = (F.coalesce(turned, F.lit(1.0))
                   * F.when((but >= 0) & (i < but), 0.5).when((but >= 0) & (i > but), 1.5).otherwise(1.0))
         return F.get(F.col("_v1"), i) * factor
 
@@ -98,15 +124,21 @@ def with_sentiment(df: DataFrame, text: str, lexicon: dict | None = None, out: s
         F.when(tot > 0, F.col("_neu") / tot).otherwise(1.0).alias("neu"),
         F.when(tot > 0, F.col("_n2") / tot).otherwise(0.0).alias("neg"),
         (sc / F.sqrt(sc * sc + ALPHA)).alias("compound")))
-    tmp = ["_raw", "_w", "_mixed", "_idx", "_but", "_base", "_v1", "_v", "_bang", "_sum", "_pos", "_neg", "_neu",
+    tmp = ["_boost", "_turn", "_raw", "_w", "_mixed", "_idx", "_but", "_base", "_v1", "_v", "_bang", "_sum", "_pos", "_neg", "_neu",
            "_s", "_p2", "_n2"]
     return d.withColumn(out, res).drop(*tmp)
 
 
-def sentiment_scores(lyrics: DataFrame, lexicon: dict | None = None) -> DataFrame:
-    """Per distinct lyrics row with text: positive, neutral, negative shares and compound score."""
+def with_table_sentiment(df: DataFrame, text: str, words: DataFrame) -> DataFrame:
+    """:func:`with_sentiment` by a lexicon table."""
+    lexicon = read_lexicon(words)
+    return with_sentiment(df, text, lexicon["valence"], "s", lexicon["booster"], lexicon["negation"])
+
+
+def sentiment_scores(lyrics: DataFrame, words: DataFrame) -> DataFrame:
+    """Per distinct lyrics row with text: positive, neutral, negative shares and compound score by a lexicon table."""
     lyr = lyrics.dropDuplicates().where(F.col("lyrics").isNotNull()).withColumn("_clean", clean_text("lyrics"))
-    return with_sentiment(lyr, "_clean", lexicon).select(
+    return with_table_sentiment(lyr, "_clean", words).select(
         "track_name", "artist_name", "s.pos", "s.neu", "s.neg", "s.compound")
 
 

@@ -9,6 +9,8 @@ series (per category, per frequency) aggregate, and those combine map-side.
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -179,18 +181,26 @@ def difference(panel: DataFrame, lags=(48, 1)) -> DataFrame:
     return out.where(F.col("t") >= total).select("series_id", F.col("t").cast("int"), "value")
 
 
+def acf_values(y: np.ndarray, max_lag: int) -> np.ndarray | None:
+    """Autocorrelations at lags 1 to ``max_lag``, fewer for a short series, all from one Fourier transform."""
+    lags = min(max_lag, len(y) - 1)
+    if lags < 1:
+        return None
+    centred = y - y.mean()
+    power = np.fft.rfft(centred, 1 << (2 * len(y) - 1).bit_length())
+    total = centred @ centred
+    sums = np.fft.irfft(power * power.conj())[1:lags + 1]
+    return sums / total if total > 0 else np.full(lags, np.nan)
+
+
 def acf(panel: DataFrame, max_lag: int = 20) -> DataFrame:
-    """Autocorrelation at lags 1..L (k < n) about the series mean, over the full sum of squares."""
-    y, n = F.col("train_values"), F.size("train_values")
-    mean = array_mean(y)
-    base = panel.select("series_id", y.alias("y"), n.alias("n"), mean.alias("mu"))
-    den = F.aggregate("y", F.lit(0.0), lambda acc, v: acc + (v - F.col("mu")) * (v - F.col("mu")))
-    base = base.withColumn("den", den)
-    lags = F.when(F.col("n") > 1, F.sequence(F.lit(1), F.least(F.lit(max_lag), F.col("n") - 1))) \
-        .otherwise(F.array().cast("array<int>"))
-    ex = base.select("*", F.explode(lags).alias("lag"))
-    num = F.aggregate(F.sequence(F.lit(0), F.col("n") - 1 - F.col("lag")), F.lit(0.0),
-                      lambda acc, t: acc + (F.get(F.col("y"), t) - F.col("mu"))
-                      * (F.get(F.col("y"), t + F.col("lag")) - F.col("mu")))
-    return ex.select("series_id", F.col("lag").cast("int"),
-                     F.when(F.col("den") > 0, num / F.col("den")).alias("acf"))
+    """Autocorrelation at lags 1..L (k < n) about the series mean, over the full sum of squares; NULL for constant series."""
+    def run(batches):
+        for rows in batches:
+            yield pd.DataFrame({"series_id": rows["series_id"], "acf": [
+                acf_values(np.asarray(y, float), max_lag) for y in rows["train_values"]]})
+
+    found = panel.select("series_id", "train_values").where("train_values is not null").mapInPandas(
+        run, "series_id string, acf array<double>")
+    return found.select("series_id", F.posexplode("acf").alias("at", "acf")).select(
+        "series_id", (F.col("at") + 1).cast("int").alias("lag"), F.nanvl("acf", F.lit(None)).alias("acf"))

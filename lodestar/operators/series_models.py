@@ -27,41 +27,69 @@ DEFAULT_RATE = sigmoid(0.5)
 
 # -- Holt-Winters, multiplicative, no trend --------------------------------------
 
-def holt_winters_arrays(y: np.ndarray, m: int, alpha: float, gamma: float, s0=None):
-    """Levels l[0..n-1] and seasonal indices s[0..n+m-1].
+def smooth_together(series: list[np.ndarray], m: int, alpha: np.ndarray, gamma: np.ndarray, most: int = 4_000_000):
+    """Levels, seasonal indices and squared one-step errors of many series, walking through time once.
 
     l[0] = y[0]/s[0]; l[t] = alpha*y[t]/s[t] + (1-alpha)*l[t-1];
-    s[t+m] = gamma*y[t]/l[t] + (1-gamma)*s[t].
+    s[t+m] = gamma*y[t]/l[t] + (1-gamma)*s[t], and s starts at 1.
+
+    For each series in turn come l[0..n-1] and s[0..n+m-1], a row for each pair of
+    rates, and the sum of errors. Series of similar length walk together, up to
+    ``most`` numbers at a time.
     """
-    n = len(y)
-    s = np.empty(n + m)
-    s[:m] = 1.0 if s0 is None else s0
-    lv = np.empty(n)
-    for t in range(n):
-        if t == 0:
-            lv[0] = y[0] / s[0]
-        else:
-            lv[t] = alpha * y[t] / s[t] + (1 - alpha) * lv[t - 1]
-        s[t + m] = gamma * y[t] / lv[t] + (1 - gamma) * s[t]
-    return lv, s
+    out, order = [None] * len(series), sorted(range(len(series)), key=lambda i: -len(series[i]))
+    while order:
+        longest = len(series[order[0]])
+        size = max(1, most // (max(1, longest) * len(alpha)))
+        own, order = order[:size], order[size:]
+        lengths = np.array([len(series[i]) for i in own])
+        y = np.ones((longest, len(own)))
+        for k, i in enumerate(own):
+            y[:lengths[k], k] = series[i]
+        a, g = alpha[:, None], gamma[:, None]
+        levels, seasons = np.empty((longest, len(alpha), len(own))), np.ones((longest + m, len(alpha), len(own)))
+        errors, live = np.zeros((len(alpha), len(own))), len(own)
+        for t in range(longest):
+            while lengths[live - 1] <= t:  # shorter series have ended
+                live -= 1
+            season, value = seasons[t, :, :live], y[t, :live]
+            if t:
+                before = levels[t - 1, :, :live]
+                errors[:, :live] += (value - before * season) ** 2
+                level = a * value / season + (1 - a) * before
+            else:
+                level = value / season
+            levels[t, :, :live] = level
+            seasons[t + m, :, :live] = g * value / level + (1 - g) * season
+        for k, i in enumerate(own):
+            out[i] = levels[:lengths[k], :, k].T, seasons[:lengths[k] + m, :, k].T, errors[:, k]
+    return out
+
+
+def holt_winters_arrays(y: np.ndarray, m: int, alpha: float, gamma: float):
+    """Levels l[0..n-1] and seasonal indices s[0..n+m-1] of one series."""
+    levels, seasons, _ = smooth_together([y], m, np.array([alpha]), np.array([gamma]))[0]
+    return levels[0], seasons[0]
+
+
+def smooth_batch(rows: pd.DataFrame, alpha: np.ndarray, gamma: np.ndarray) -> list[tuple]:
+    """:func:`smooth_together` for the series of a batch, whatever their frequencies."""
+    series = [np.asarray(y, float) for y in rows["train_values"]]
+    out, seasons = [None] * len(rows), rows["frequency"].map({k: v[0] for k, v in PRESETS.items()}).fillna(1).astype(int)
+    for m in seasons.unique():
+        own = np.flatnonzero(seasons == m)
+        for i, found in zip(own, smooth_together([series[i] for i in own], int(m), alpha, gamma), strict=True):
+            out[i] = found
+    return out
 
 
 def holt_winters(panel: DataFrame, alpha: float = DEFAULT_RATE, gamma: float = DEFAULT_RATE) -> DataFrame:
     """Per series: arrays of levels and of the seasonal indices s[t] for t < n."""
-    periods = {k: v[0] for k, v in PRESETS.items()}
-
     def run(batches):
-        for pdf in batches:
-            lv_out, s_out = [], []
-            for y, fq in zip(pdf["train_values"], pdf["frequency"]):
-                y = np.asarray(y, dtype=float)
-                m = periods.get(fq, 1)
-                if len(y) == 0:
-                    lv_out.append([]), s_out.append([])
-                    continue
-                lv, s = holt_winters_arrays(y, m, alpha, gamma)
-                lv_out.append(lv.tolist()), s_out.append(s[:len(y)].tolist())
-            yield pd.DataFrame({"series_id": pdf["series_id"], "levels": lv_out, "seasons": s_out})
+        for rows in batches:
+            found = smooth_batch(rows, np.array([alpha]), np.array([gamma]))
+            yield pd.DataFrame({"series_id": rows["series_id"], "levels": [levels[0] for levels, _, _ in found],
+                                "seasons": [seasons[0][:levels.shape[1]] for levels, seasons, _ in found]})
 
     return panel.select("series_id", "frequency", "train_values").mapInPandas(
         run, "series_id string, levels array<double>, seasons array<double>")

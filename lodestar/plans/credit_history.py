@@ -5,10 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from lodestar.operators.features import fit_medians, fit_min_max, min_max_scale
+from lodestar.operators.nearest import nearest_rows
 from lodestar.operators.oversample import balance_classes
 from lodestar.sources.sinks import job_table_path
 from lodestar.sources.tables import SCHEMAS, read_table
 
+COMPARED = ["ext_source_1", "ext_source_2", "ext_source_3", "amt_credit", "amt_annuity", "days_birth"]
 CATEGORY_MARKS = ("flag_", "reg_", "live_", "hour_appr")
 
 
@@ -94,6 +97,28 @@ def smote_nc(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
     return balance_classes(read_table(spark, data_dir, "applications"), "target", "sk_id_curr", seed)
 
 
+def comparable_applicants(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
+    """The ``k`` past applicants most like each new one, and whether they had difficulties to pay.
+
+    New applicants have no target. Six columns are compared, scaled by the past
+    applicants' bounds; missing values count as their median.
+    """
+    apps = read_table(spark, data_dir, "applications")
+    number = lambda c: F.col(c).cast("double")
+    apps = apps.select("sk_id_curr", "target", *[
+        F.when(~F.isnan(number(c)) & (F.abs(number(c)) != float("inf")), number(c)).alias(c) for c in COMPARED])
+    past = apps.where("target is not null")
+    medians = fit_medians(past, COMPARED)
+    filled = apps.select("sk_id_curr", "target", *[F.coalesce(c, F.lit(medians[c]), F.lit(0.0)).alias(c) for c in COMPARED])
+    past = filled.where("target is not null")
+    bounds = fit_min_max(past, COMPARED)
+    scaled = [F.coalesce(min_max_scale(c, bounds[c]), F.lit(0.0)).alias(c) for c in COMPARED]
+    near = nearest_rows(filled.where("target is null").select("sk_id_curr", *scaled), past.select("sk_id_curr", *scaled),
+                        "sk_id_curr", COMPARED, k)
+    known = past.select(F.col("sk_id_curr").alias("near"), "target")
+    return near.join(known, "near").select("sk_id_curr", "rank", F.col("near").alias("similar_id"), "target", "distance")
+
+
 # ---------------------------------------------------------------------------
 # Reference SQL (DuckDB) over views named after the tables.
 

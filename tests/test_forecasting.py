@@ -1,6 +1,7 @@
 import numpy as np
 import pytest
 
+from lodestar.operators import forecasters as fcs
 from lodestar.operators import series as ser
 from lodestar.operators import series_models as sm
 from lodestar.plans import forecasting as fc
@@ -136,3 +137,28 @@ def test_gp_forecast_beats_naive_on_a_season():
 def test_gp_job_runs(spark, sf001):
     out = fc.gp_forecast(spark, sf001, steps=5).collect()
     assert out and all(r.mean is None or len(r.mean) == len(r.lower) for r in out)
+
+
+def test_series_smoothed_together_equal_single_ones():
+    rng = np.random.default_rng(1)
+    series = [rng.uniform(1, 9, n) for n in (30, 2, 0, 17, 30, 1)]
+    alpha, gamma = np.array([0.2, 0.9]), np.array([0.5, 0.1])
+    for most in (4_000_000, 50):
+        for y, (levels, seasons, errors) in zip(series, sm.smooth_together(series, 4, alpha, gamma, most), strict=True):
+            for k in range(2):
+                level, season, error = [], [1.0] * 4, 0.0
+                for t, v in enumerate(y):
+                    error += (v - level[-1] * season[t]) ** 2 if t else 0
+                    level.append(alpha[k] * v / season[t] + (1 - alpha[k]) * level[-1] if t else v / season[t])
+                    season.append(gamma[k] * v / level[-1] + (1 - gamma[k]) * season[t])
+                assert np.allclose(levels[k], level) and np.allclose(seasons[k], season) and np.isclose(errors[k], error)
+
+
+def test_every_series_gets_a_forecast(spark):
+    panel = spark.createDataFrame(
+        [("ok", "Yearly", "Macro", [float(5 + i % 4) for i in range(40)]), ("zero", "Quarterly", "Micro", [0.0, 1.0, 2.0, 3.0, 4.0]),
+         ("short", "Yearly", "Other", [7.0]), ("none", "Yearly", "Other", []), ("odd", "Secondly", "Other", [1.0])],
+        "series_id string, frequency string, category string, train_values array<double>")
+    got = {r.series_id: r.forecast for r in fcs.hybrid_forecast(panel).collect()}
+    assert len(got["ok"]) == 6 and got["zero"] == [1.0, 2.0, 3.0, 4.0] * 2 and got["short"] == [7.0] * 6
+    assert got["none"] is None and got["odd"] is None

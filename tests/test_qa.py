@@ -131,3 +131,23 @@ def test_pretraining_documents_are_paper_rows(spark):
     assert len(by_doc) == 2
     vocab_a = {"alpha", "beta", "gamma", "delta", "epsilon", "zeta", "eta", "theta", "iota"}
     assert sorted(v <= vocab_a for v in by_doc.values()) == [False, True]
+
+
+def test_seed_pieces_are_all_frequent_substrings(spark):
+    from collections import Counter
+
+    from lodestar.operators import subword as sw
+
+    words = {"▁banana": 3, "▁ananas": 2, "▁xyz": 1, "▁q": 1}
+    table = spark.createDataFrame([*words.items()], "word string, n bigint")
+    count = Counter()
+    for w, n in words.items():
+        for i in range(len(w)):
+            for k in range(1, 6):
+                if i + k <= len(w):
+                    count[w[i:i + k]] += n
+    got = {r.piece: r.freq for r in sw.seed_pieces(table, 5, 0.1).collect()}
+    least = 5  # a tenth of the 43 characters, rounded up
+    assert got == {p: n for p, n in count.items() if len(p) == 1 or n >= least}
+    ranked, _ = sw.train_unigram(table, size=12)
+    assert {p for p, _ in ranked} >= {c for w in words for c in w}

@@ -1,6 +1,6 @@
 from pyspark.sql import functions as F
 
-from lodestar.operators.relational import dense_index
+from lodestar.operators.relational import dense_index, smallest_n
 from lodestar.operators.series import difference
 
 
@@ -15,3 +15,12 @@ def test_difference_of_a_long_series(spark):
     got = difference(spark.createDataFrame([("a", values)], "series_id string, train_values array<double>")).collect()
     assert len(got) == 20_000 - 49
     assert all(r.value == values[r.t] - values[r.t - 48] - values[r.t - 1] + values[r.t - 49] for r in got)
+
+
+def test_smallest_rows_are_exact_if_all_scores_are_equal(spark):
+    rows = spark.range(5000).selectExpr("0.5D as u", "id % 50 as tie", "id")
+    for n in (0, 7, 1234, 4999, 6000):
+        got = smallest_n(rows, n, "u", "tie").groupBy("tie").count().collect()
+        assert sum(r["count"] for r in got) == min(n, 5000)
+        full, rest = divmod(min(n, 5000), 100)
+        assert sorted((r["tie"], r["count"]) for r in got) == [(t, 100) for t in range(full)] + [(full, rest)] * (rest > 0)
