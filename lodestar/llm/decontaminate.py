@@ -93,14 +93,13 @@ def template(text: str | None, opening_names: bool = False, known: dict | None =
     return kinds, values, places
 
 
-def _rolled(words: list[str], width: int) -> tuple[np.ndarray, np.ndarray]:
-    """A 64-bit hash for each word and for each window of ``width`` words."""
-    hashes = np.array([*map(xxhash.xxh3_64_intdigest, words)], np.uint64)
+def _rolled(hashes: np.ndarray, width: int) -> np.ndarray:
+    """A 64-bit hash for each window of ``width`` words, from the words' hashes."""
     out = np.full(len(hashes) - width + 1, width, np.uint64)
     for k in range(width):
         out = (out ^ hashes[k:k + len(out)]) * np.uint64(0x9E3779B97F4A7C15)
         out ^= out >> np.uint64(29)
-    return hashes, out
+    return out
 
 
 def window_hashes(kinds: list[str], values: list[str], width: int) -> np.ndarray:
@@ -111,11 +110,15 @@ def window_hashes(kinds: list[str], values: list[str], width: int) -> np.ndarray
     """
     if len(kinds) < width:
         return np.empty(0, np.int64)
-    hashes, out = _rolled(kinds, width)
-    ordinary = np.cumsum(np.append(0, ~np.isin(hashes, SLOT_HASHES)))
-    bare = ordinary[width:] - ordinary[:-width] < 3
+    hashes = np.array([*map(xxhash.xxh3_64_intdigest, kinds)], np.uint64)
+    number, name, unit = SLOT_HASHES
+    slots, out = (hashes == number) | (hashes == name) | (hashes == unit), _rolled(hashes, width)
+    held = np.cumsum(np.append(0, slots))
+    bare = held[width:] - held[:-width] > width - 3
     if bare.any():
-        out[bare] = ~_rolled(values, width)[1][bare]
+        # Ordinary words are their own values, so only the slots differ.
+        hashes[slots] = [xxhash.xxh3_64_intdigest(values[k]) for k in np.flatnonzero(slots).tolist()]
+        out[bare] = ~_rolled(hashes, width)[bare]
     return out.view(np.int64)
 
 
