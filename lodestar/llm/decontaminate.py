@@ -13,11 +13,13 @@ equal in the document, as small numbers often are by chance.
 
 from __future__ import annotations
 
-import re
-from itertools import product
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -42,90 +44,141 @@ mais ne nous on or ou où par pour pourquoi quand que quel quelle qui sa sans se
 al antes aunque cada como cómo con cuando cuándo cuánto cuántos cuántas de del desde después dónde el ella ellas ellos en
 entonces es esta este esto la las lo los más no nos o para pero por porque que qué quién se según si sin sobre son su sus
 también todos un una unos y ya yo""".split())
-NUMBER = re.compile(r"[-+]?[$€£]?\d[\d.,:/]*%?")
+NUMBER = r"^[-+]?[$€£]?\p{Nd}[\p{Nd}.,:/]*%?$"
 EDGES = " \t\n.,;:!?\"'()[]{}«»„“”‚‘’…*_`"
-NUM, NAME, UNIT = "<num>", "<name>", "<unit>"
-SLOTS = (NUM, NAME, UNIT)
+SENTENCE_END = r"(?s)(?:[.!?:]|[.!?].)$"
+SLOTS = ("<num>", "<name>", "<unit>")
+NUM, NAME, UNIT = 1, 2, 3  # kinds of template words; 0 is an ordinary word
 SLOT_HASHES = np.array([*map(xxhash.xxh3_64_intdigest, SLOTS)], np.uint64)
 MARKS = 2**27  # bits that tell which windows may be of an item
 
 
-def _word(raw: str) -> tuple[str, str, bool, bool, bool, bool, bool]:
-    """What a word is by itself: kind, value, unit, capitalised, opener, and whether a name can go on before and after it."""
-    word = raw.strip(EDGES)
-    low = word.lower()
-    number = bool(NUMBER.fullmatch(word))
-    return (NUM if number else low, low, low in UNITS, not number and word[:1].isupper(), low in OPENERS,
-            raw[0] == word[:1], raw[-1] == word[-1:])
+class Words:
+    """The words of some texts, one after another. What a word is by itself is found once for each different word."""
+
+    def __init__(self, texts: list[str | None]):
+        split = pc.utf8_split_whitespace(pa.array(texts, pa.large_string()).fill_null(""))
+        coded = split.flatten().dictionary_encode()
+        raw = coded.dictionary
+        word = pc.utf8_trim(raw, EDGES)
+        low = pc.utf8_lower(word)
+        flag = lambda found: found.to_numpy(zero_copy_only=False).astype(bool)
+        number = flag(pc.match_substring_regex(word, NUMBER))
+        capital = flag(pc.utf8_is_upper(pc.utf8_slice_codeunits(word, 0, 1))) & ~number
+        goes_on = flag(pc.equal(pc.utf8_rtrim(raw, EDGES), raw))
+        among = lambda known: flag(pc.is_in(low, pa.array(sorted(known), low.type)))
+        self.lows = low.to_numpy(zero_copy_only=False)
+        hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, self.lows.tolist()), np.uint64, len(low))
+
+        codes, lengths = coded.indices.to_numpy(), np.diff(split.offsets.to_numpy())
+        filled = np.flatnonzero(flag(pc.not_equal(low, ""))[codes])
+        self.codes = codes = codes[filled]
+        self.text = np.repeat(np.arange(len(texts)), lengths)[filled]
+        self.n_words = np.bincount(self.text, minlength=len(texts))
+        self.place = np.arange(len(codes)) - np.repeat(np.cumsum(self.n_words) - self.n_words, self.n_words)
+        follows = self.place > 0
+        self.hashes = hashes[codes]
+        self.number = number[codes]
+        self.unit = among(UNITS)[codes] & _before(self.number) & follows
+        self.capital = capital[codes] & ~self.unit
+        # Punctuation ends a name. A sentence starts after an end sign or after signs that stand alone.
+        self.goes_on = goes_on[codes]
+        self.joins = flag(pc.equal(pc.utf8_ltrim(raw, EDGES), raw))[codes] & follows
+        ends = flag(pc.match_substring_regex(raw, SENTENCE_END)) & ~goes_on
+        self.starts = ~follows | _before(ends[codes]) | (np.diff(filled, prepend=-1) > 1)
+        self.opener = among(OPENERS)[codes]
+
+    def template(self, opening_names: bool = False) -> Template:
+        """The template words. With ``opening_names``, a sentence's first word can be a name as well."""
+        name = self.capital & (~self.starts | ~self.opener if opening_names else ~self.starts)
+        first = np.flatnonzero(~(name & self.joins & _before(name & self.goes_on)))
+        kind = np.where(name, NAME, np.where(self.unit, UNIT, np.where(self.number, NUM, 0)))[first]
+        last = np.append(first[1:], len(name))
+        # The words of a name count by their order.
+        order = np.arange(len(name)) - np.repeat(first, last - first)
+        values = np.add.reduceat(self.hashes * (2 * order + 1).astype(np.uint64), first) if len(first) else self.hashes
+        return Template(self, first, last, kind, np.where(kind > 0, SLOT_HASHES[kind - 1], values), values)
+
+
+@dataclass
+class Template:
+    """Template words of some texts: where each begins and ends among the words, its kind, and hashes to compare by."""
+
+    words: Words
+    first: np.ndarray
+    last: np.ndarray
+    kind: np.ndarray
+    hashes: np.ndarray
+    values: np.ndarray
+
+    def windows(self, width: int) -> tuple[np.ndarray, np.ndarray]:
+        """Where windows of ``width`` template words within one text begin, and a 64-bit hash for each.
+
+        Windows with fewer than three ordinary words say nothing without their
+        values, as in a table of numbers, so for them the values are hashed.
+        """
+        if len(self.kind) < width:
+            return np.empty(0, np.int64), np.empty(0, np.int64)
+        out, held = _rolled(self.hashes, width), np.cumsum(np.append(0, self.kind > 0))
+        bare = np.flatnonzero(held[width:] - held[:-width] > width - 3)
+        out[bare] = ~_rolled(self.values, width, bare)
+        text = self.words.text[self.first]
+        at = np.flatnonzero(text[:len(out)] == text[width - 1:])
+        return at, out[at].view(np.int64)
+
+    def value(self, k: int) -> str:
+        """What stands at a template word, in lower case."""
+        return " ".join(self.words.lows[self.words.codes[self.first[k]:self.last[k]]])
+
+    def slots(self, at: int, width: int) -> list[int]:
+        """The template words of a window that are placeholders."""
+        return (at + np.flatnonzero(self.kind[at:at + width])).tolist()
+
+
+def _before(flags: np.ndarray) -> np.ndarray:
+    """The flag of the word before each word."""
+    return np.append(False, flags)[:-1]
+
+
+def _rolled(hashes: np.ndarray, width: int, at: np.ndarray | slice = slice(None)) -> np.ndarray:
+    """A 64-bit hash for each window of ``width`` words, or for those that begin ``at`` some, from the words' hashes."""
+    n, out = len(hashes) - width + 1, np.uint64(width)
+    for k in range(width):
+        out = (out ^ hashes[k:k + n][at]) * np.uint64(0x9E3779B97F4A7C15)
+        out ^= out >> np.uint64(29)
+    return out
 
 
-def template(text: str | None, opening_names: bool = False, known: dict | None = None) -> tuple[list[str], list[str], list[int]]:
+def template(text: str | None, opening_names: bool = False) -> tuple[list[str], list[str], list[int]]:
     """Template words of a text, the value that stands in each of them and the number of words before it.
 
-    The last list has one more entry, the number of words in the text. With
-    ``opening_names``, a sentence's first word can be a name as well. ``known``
-    keeps what words are by themselves, for further texts.
+    The last list has one more entry, the number of words in the text.
     """
-    known = {} if known is None else known
-    kinds, values, places, starts, n, last, open_name = [], [], [], True, 0, None, False
-    for raw in (text or "").split():
-        word = known.get(raw)
-        if word is None:
-            word = known[raw] = _word(raw)
-        kind, low, unit, capital, opener, joins, goes_on = word
-        if not low:
-            starts = True
-            continue
-        if unit and last == NUM:
-            kind = UNIT
-        elif capital and (not starts or opening_names and not opener):
-            kind = NAME
-        if open_name and kind == NAME and joins:
-            values[-1] += " " + low
-        else:
-            kinds.append(kind)
-            values.append(low)
-            places.append(n)
-        last, open_name = kind, goes_on and kind == NAME  # punctuation ends a name
-        n += 1
-        starts = not goes_on and (raw[-1] in ".!?:" or raw[-2:-1] in (".", "!", "?"))
-    places.append(n)
-    return kinds, values, places
-
-
-def _rolled(hashes: np.ndarray, width: int) -> np.ndarray:
-    """A 64-bit hash for each window of ``width`` words, from the words' hashes."""
-    out = np.full(len(hashes) - width + 1, width, np.uint64)
-    for k in range(width):
-        out = (out ^ hashes[k:k + len(out)]) * np.uint64(0x9E3779B97F4A7C15)
-        out ^= out >> np.uint64(29)
-    return out
+    found = Words([text]).template(opening_names)
+    values = [*map(found.value, range(len(found.kind)))]
+    kinds = [SLOTS[kind - 1] if kind else value for kind, value in zip(found.kind.tolist(), values, strict=True)]
+    return kinds, values, [*found.first.tolist(), len(found.words.codes)]
 
 
-def window_hashes(kinds: list[str], values: list[str], width: int) -> np.ndarray:
-    """A 64-bit hash for each window of ``width`` template words; a shorter text has none.
+def text_windows(texts: list[str | None], widths: list[int],
+                 wanted: Callable[[np.ndarray], np.ndarray]) -> Iterator[tuple[Template, int, int, int, int]]:
+    """Windows whose hashes are ``wanted``: template, width, begin, text and hash.
 
-    Windows with fewer than three ordinary words say nothing without their
-    values, as in a table of numbers, so for them the values are hashed.
+    Texts are read without and with names at sentence starts. A window that is
+    the same in both comes once.
     """
-    if len(kinds) < width:
-        return np.empty(0, np.int64)
-    hashes = np.array([*map(xxhash.xxh3_64_intdigest, kinds)], np.uint64)
-    number, name, unit = SLOT_HASHES
-    slots, out = (hashes == number) | (hashes == name) | (hashes == unit), _rolled(hashes, width)
-    held = np.cumsum(np.append(0, slots))
-    bare = held[width:] - held[:-width] > width - 3
-    if bare.any():
-        # Ordinary words are their own values, so only the slots differ.
-        hashes[slots] = [xxhash.xxh3_64_intdigest(values[k]) for k in np.flatnonzero(slots).tolist()]
-        out[bare] = ~_rolled(hashes, width)[bare]
-    return out.view(np.int64)
-
-
-def _readings(text: str | None, known: dict) -> list[tuple[list[str], list[str], list[int]]]:
-    """The templates of a text without and with names at sentence starts; one if they are the same."""
-    plain, named = template(text, False, known), template(text, True, known)
-    return [plain] if plain[0] == named[0] else [plain, named]
+    words = Words(texts)
+    for width in widths:
+        seen = set()
+        for found in (words.template(), words.template(True)):
+            at, hashes = found.windows(width)
+            chosen = np.flatnonzero(wanted(hashes))
+            at, hashes = at[chosen], hashes[chosen]
+            first = found.first[at]
+            for k, n, text, h in zip(at.tolist(), first.tolist(), words.text[first].tolist(), hashes.tolist(), strict=True):
+                if (n, h) not in seen:
+                    seen.add((n, h))
+                    yield found, width, k, text, h
 
 
 def slots_agree(item: list[str], found: list[str]) -> bool:
@@ -186,16 +239,17 @@ def find_items(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", text_c
 
     def item_windows(ids, rows):
         out = {k: [] for k in ("item_id", "item_at", "item_end", "n_words", "width", "hash", "places", "item_values")}
-        known = {}
         for i, text in zip(ids, rows, strict=True):
-            for kinds, values, places in _readings(text, known):
-                size = min(width, len(kinds))
-                if places[-1] < min(5, width):
-                    continue
-                for at, h in enumerate(window_hashes(kinds, values, size).tolist()):
-                    slots = _slots(kinds, at, size)
-                    row = (i, places[at], places[at + size], places[-1], size, h,
-                           [places[k] for k in slots], [values[k] for k in slots])
+            words = Words([text])
+            n_words = len(words.codes)
+            if n_words < min(5, width):
+                continue
+            for found in (words.template(), words.template(True)):
+                size = min(width, len(found.kind))
+                for at, h in zip(*map(np.ndarray.tolist, found.windows(size)), strict=True):
+                    slots = found.slots(at, size)
+                    row = (i, found.first[at], found.last[at + size - 1], n_words, size, h,
+                           found.first[slots].tolist(), [*map(found.value, slots)])
                     for column, value in zip(out.values(), row, strict=True):
                         column.append(value)
         return out
@@ -205,21 +259,17 @@ def find_items(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", text_c
     widths = sorted(r["width"] for r in wanted.select("width").distinct().collect())  # at most ``width``
     shared = bit_marks(wanted, "hash", MARKS)
 
-    def text_windows(ids, rows):
+    def doc_windows(ids, rows):
         out = {k: [] for k in ("doc_id", "doc_at", "hash", "doc_values")}
-        marks, known = shared.value, {}
-        for i, text in zip(ids, rows, strict=True):
-            for (kinds, values, places), size in product(_readings(text, known), widths):
-                found = window_hashes(kinds, values, size)
-                at = np.flatnonzero(marked(marks, found)).tolist()
-                for k in at:
-                    out["doc_id"].append(i)
-                    out["doc_at"].append(places[k])
-                    out["hash"].append(int(found[k]))
-                    out["doc_values"].append([values[j] for j in _slots(kinds, k, size)])
+        marks = shared.value
+        for found, size, at, text, h in text_windows(rows, widths, lambda hashes: marked(marks, hashes)):
+            out["doc_id"].append(ids[text])
+            out["doc_at"].append(found.words.place[found.first[at]])
+            out["hash"].append(h)
+            out["doc_values"].append([*map(found.value, found.slots(at, size))])
         return out
 
-    found = map_texts(texts, f"doc_id {kind}, doc_at int, hash bigint, doc_values array<string>", text_windows)
+    found = map_texts(texts, f"doc_id {kind}, doc_at int, hash bigint, doc_values array<string>", doc_windows)
     matches = found.join(wanted, "hash")
 
     def judge(rows: pd.DataFrame) -> pd.DataFrame:
@@ -267,11 +317,6 @@ def find_items(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", text_c
                                   "reworded boolean"))
 
 
-def _slots(kinds: list[str], at: int, size: int) -> list[int]:
-    """The template words of a window that are placeholders."""
-    return [k for k in range(at, at + size) if kinds[k] in SLOTS]
-
-
 def _own_values(pairs: list[tuple[int, str, str]], n_words: int) -> tuple[list[str], list[str]]:
     """Slot values of an item and a text, without names around the item that ran into its first or last one."""
     item, text, shortest = [], [], {}
