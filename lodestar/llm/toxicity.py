@@ -49,19 +49,20 @@ class ToxicityModel:
 
 
 def fit(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "toxic",
-        max_rows: int = 20_000, features: int = 4096, min_deviations: float = 5.0,
+        max_rows: int = 20_000, min_deviations: float = 5.0,
         smoothing: float = 1.0, penalty: float = 1e-3) -> ToxicityModel:
     """Learn from the texts of ``docs`` whose ids ``labels`` marks with 1 (toxic) or 0.
 
     At most ``max_rows`` labelled rows are used, chosen by a hash of their ids,
-    so the model costs the same at any size. Up to ``features`` n-grams get a
-    weight: those whose shares in the two classes differ most clearly, by
-    ``min_deviations`` standard deviations at least. ``penalty`` is the L2
-    regularisation; both classes weigh the same. Null ids and labels are ignored. Without labels of both kinds, every text gets the share of
+    so the model costs the same at any size. All n-grams get a weight whose
+    shares in the two classes differ by ``min_deviations`` standard deviations at
+    least. ``penalty`` is the L2 regularisation; both classes weigh the same.
+    Null ids and labels are ignored, and of several labels of a document the
+    smallest counts. Without labels of both kinds, every text gets the share of
     toxic labels (0 without labels).
     """
     chosen = (labels.select(F.col(id_col).alias("doc_id"), F.col(label_col).cast("int").alias("label"))
-              .where("doc_id is not null and label in (0, 1)").dropDuplicates(["doc_id"])
+              .where("doc_id is not null and label in (0, 1)").groupBy("doc_id").agg(F.min("label").alias("label"))
               .orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_rows))
     # At most max_rows small rows are broadcast, so the texts need no shuffle.
     texts = id_and_text(docs, id_col, text_col).join(F.broadcast(chosen), "doc_id")
@@ -86,7 +87,7 @@ def fit(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: st
     ratio = (F.log((F.col("p") + smoothing) / (toxic + 2 * smoothing))
              - F.log((F.col("q") + smoothing) / (other + 2 * smoothing)))
     top = (counts.withColumn("ratio", ratio).withColumn("clear", clear).where(F.col("clear") >= min_deviations)
-           .orderBy(F.desc("clear"), "bucket").limit(features).collect())
+           .orderBy("bucket").collect())  # at most BUCKETS rows
 
     names, ratios = [str(r["bucket"]) for r in top], [r["ratio"] for r in top]
     buckets = F.array(*[F.lit(r["bucket"]) for r in top])
