@@ -7,7 +7,7 @@ third of all child rows only weighs on the partial aggregates.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lodestar.operators import features as fe
@@ -132,3 +132,40 @@ def orphan_bureau_rows(bureau: DataFrame, apps: DataFrame) -> DataFrame:
     """Bureau rows per sk_id_curr that has no applicant."""
     return (bureau.join(apps.select(KEY).distinct(), KEY, "left_anti")
             .groupBy(KEY).agg(F.count(F.lit(1)).alias("rows")))
+
+
+def loan_arrears(installments: DataFrame) -> DataFrame:
+    """How much and how long each earlier loan was in arrears before the application.
+
+    An instalment falls due once, on its earliest day and with its greatest
+    amount. Arrears are all amounts due so far minus all payments so far, so early
+    payments cover later instalments; less than 0.01 is none. They change only on
+    days with a due amount or a payment and are followed from one such day to the
+    next. Rows without a day or without a payment's amount count as neither.
+    """
+    loan = ["sk_id_curr", "sk_id_prev"]
+    rows = installments.distinct()
+    amount = lambda c: c.cast("decimal(20, 6)")  # exact sums
+    due = (rows.groupBy(*loan, "num_instalment_number")
+           .agg(F.floor(F.min("days_instalment")).alias("day"), amount(F.max("amt_instalment")).alias("change"))
+           .select(*loan, "day", "change", F.lit(True).alias("due")))
+    paid = rows.where("days_entry_payment is not null and amt_payment is not null").select(
+        *loan, F.floor("days_entry_payment").alias("day"), (-amount(F.col("amt_payment"))).alias("change"),
+        F.lit(False).alias("due"))
+    changes = (due.unionByName(paid).where("day < 0").groupBy(*loan, "day")
+               .agg(F.coalesce(F.sum("change"), F.lit(0)).alias("change"), F.max("due").alias("due")))
+
+    by_day = Window.partitionBy(*loan).orderBy("day")
+    so_far = by_day.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    owed = F.sum("change").over(so_far)
+    spans = changes.select(
+        *loan, "day", (F.coalesce(F.lead("day").over(by_day), F.lit(0)) - F.col("day")).alias("days"),
+        F.max("due").over(so_far).alias("begun"), F.when(owed >= 0.01, owed).otherwise(0).cast("double").alias("arrears"))
+    # Spans in a row with arrears share the number of spans without any before them.
+    stretch = F.count_if(F.col("arrears") == 0).over(so_far).alias("stretch")
+    stretches = spans.where("begun").select("*", stretch).groupBy(*loan, "stretch").agg(
+        F.max("arrears").alias("most"), F.sum(F.when(F.col("arrears") > 0, F.col("days")).otherwise(0)).alias("days"),
+        F.max(F.struct("day", "arrears")).alias("last"))
+    return stretches.groupBy(*loan).agg(
+        F.max("most").alias("max_arrears"), F.sum("days").alias("days_in_arrears"), F.max("days").alias("longest_arrears"),
+        F.max("last")["arrears"].alias("open_arrears"))

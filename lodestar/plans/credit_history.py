@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from lodestar.operators import credit as ops
 from lodestar.operators.features import fit_medians, fit_min_max, min_max_scale
 from lodestar.operators.nearest import nearest_rows
 from lodestar.operators.oversample import balance_classes
@@ -55,6 +56,11 @@ def align_columns(spark: SparkSession, data_dir: str) -> DataFrame:
             .withColumn("kept", F.col("in_train") & F.col("in_scoring")))
 
 
+def loan_arrears(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much and how long each earlier loan was in arrears, from instalments due and payments made."""
+    return ops.loan_arrears(read_table(spark, data_dir, "installments"))
+
+
 def _role(name: str, kind: str) -> str:
     if name in ("sk_id_curr", "target"):
         return {"sk_id_curr": "id", "target": "label"}[name]
@@ -155,3 +161,34 @@ FROM l GROUP BY ALL
 """
 
 DROP_BY_NAME_SQL = "SELECT * EXCLUDE (apartments_avg, apartments_mode) FROM applications"
+
+# Looks at every single day of every loan.
+LOAN_ARREARS_SQL = """
+WITH i AS (SELECT DISTINCT * FROM installments),
+e AS (
+  SELECT sk_id_curr, sk_id_prev, CAST(floor(min(days_instalment)) AS BIGINT) AS day,
+         CAST(max(amt_instalment) AS DECIMAL(20, 6)) AS change, true AS due
+  FROM i GROUP BY sk_id_curr, sk_id_prev, num_instalment_number
+  UNION ALL
+  SELECT sk_id_curr, sk_id_prev, CAST(floor(days_entry_payment) AS BIGINT), -CAST(amt_payment AS DECIMAL(20, 6)), false
+  FROM i WHERE days_entry_payment IS NOT NULL AND amt_payment IS NOT NULL),
+loans AS (
+  SELECT sk_id_curr, sk_id_prev, min(day) AS first_day, min(day) FILTER (due) AS first_due
+  FROM e GROUP BY ALL HAVING min(day) FILTER (due) < 0),
+days AS (SELECT *, unnest(generate_series(first_day, -1)) AS day FROM loans),
+sums AS (SELECT sk_id_curr, sk_id_prev, day, sum(change) AS change FROM e GROUP BY ALL),
+owed AS (
+  SELECT d.*, sum(coalesce(s.change, 0)) OVER (PARTITION BY d.sk_id_curr, d.sk_id_prev ORDER BY d.day) AS owed
+  FROM days d LEFT JOIN sums s USING (sk_id_curr, sk_id_prev, day)),
+a AS (
+  SELECT *, CAST(CASE WHEN owed >= 0.01 THEN owed ELSE 0 END AS DOUBLE) AS arrears,
+         day - row_number() OVER (PARTITION BY sk_id_curr, sk_id_prev, owed >= 0.01 ORDER BY day) AS run
+  FROM owed WHERE day >= first_due),
+runs AS (
+  SELECT sk_id_curr, sk_id_prev, run, arrears > 0 AS late, max(arrears) AS most, count(*) AS n,
+         max(CASE WHEN day = -1 THEN arrears END) AS last
+  FROM a GROUP BY ALL)
+SELECT sk_id_curr, sk_id_prev, max(most) AS max_arrears, CAST(coalesce(sum(n) FILTER (late), 0) AS BIGINT) AS days_in_arrears,
+       coalesce(max(n) FILTER (late), 0) AS longest_arrears, max(last) AS open_arrears
+FROM runs GROUP BY ALL
+"""

@@ -4,11 +4,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from lodestar.operators import subword
+from lodestar.operators.credit import loan_arrears
 from lodestar.operators.oversample import balance_classes
 from lodestar.operators.recommend import latest_rows
 from lodestar.operators.songs import ngram_features
 from lodestar.plans import credit_history, forecasting, listening, papers, songs, traffic
-from lodestar.streaming import track_chart
+from lodestar.streaming import late_loads, track_chart
 from tests.oracle import assert_same
 
 CASES = [
@@ -16,6 +17,8 @@ CASES = [
     (credit_history.client_history, credit_history.CLIENT_HISTORY_SQL),
     (credit_history.align_columns, credit_history.ALIGN_COLUMNS_SQL),
     (credit_history.drop_by_name, credit_history.DROP_BY_NAME_SQL),
+    (credit_history.loan_arrears, credit_history.LOAN_ARREARS_SQL),
+    (late_loads.late_load_corrections, late_loads.LATE_LOAD_CORRECTIONS_SQL),
     (traffic.station_rebalancing_need, traffic.STATION_REBALANCING_NEED_SQL),
     (forecasting.chop_length, forecasting.CHOP_LENGTH_SQL),
     (listening.latest_plays, listening.LATEST_PLAYS_SQL),
@@ -75,3 +78,13 @@ def test_annotation_sample(spark, sf001, tmp_path):
     again = papers.annotation_sample(spark, sf001, n=5, since="2010", path=str(tmp_path / "s"))
     assert found.count() == 5 and sorted(found.collect()) == sorted(again.collect())
     assert found.where(~(F.col("publish_time") > "2010")).count() == 0
+
+
+def test_early_payments_cover_later_instalments(spark):
+    rows = [(1, 1, 1, -100.0, -130.0, 50.0, 80.0), (1, 1, 2, -70.0, -60.5, 50.0, 10.0), (1, 1, 2, -69.0, -50.0, 50.0, 5.0),
+            (1, 1, 3, -10.0, None, 20.0, None), (1, 2, 1, -5.0, -5.0, 9.0, 9.0), (1, 3, 1, 5.0, -5.0, 9.0, 9.0)]
+    found = loan_arrears(spark.createDataFrame(
+        rows + rows[:1], "sk_id_curr long, sk_id_prev long, num_instalment_number int, days_instalment double, "
+                         "days_entry_payment double, amt_instalment double, amt_payment double"))
+    # Owed: 20 from day -70, 10 from -61, 5 from -50, 25 from -10.
+    assert sorted(map(tuple, found.collect())) == [(1, 1, 25.0, 70, 70, 25.0), (1, 2, 0.0, 0, 0, 0.0)]

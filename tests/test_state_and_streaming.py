@@ -3,8 +3,12 @@ import tempfile
 
 from pyspark.sql import functions as F
 
+from lodestar.operators.traffic import station_daily_features
 from lodestar.plans import state, traffic
+from lodestar.sources.sinks import write_partitioned
 from lodestar.streaming.hourly_loads import start_hourly_merge
+from lodestar.streaming.late_loads import LATE_LOAD_CORRECTIONS_SQL, TOTALS, corrections, keep_totals
+from tests.oracle import assert_same
 
 
 def test_stages_restore_on_rerun(spark, sf001):
@@ -30,3 +34,22 @@ def test_stream_merge_equals_batch_dedup(spark, sf001):
     exp = traffic.station_hourly_dedup(spark, sf001, os.path.join(work, "batch"))
     assert got.count() == exp.count()
     assert got.exceptAll(exp).count() == 0
+
+
+def test_totals_do_not_depend_on_batches(spark, sf001, tmp_path):
+    src, store, totals, progress = (str(tmp_path / p) for p in ("src", "store", "totals", "progress"))
+    hours = spark.read.parquet(f"{sf001}/station_hours.parquet")
+    for part in range(3):
+        # The second delivery repeats the first one.
+        hours.where(F.pmod(F.xxhash64("loaded_at"), F.lit(3)).isin([part, 0] if part == 1 else [part])).coalesce(1) \
+            .write.mode("append").parquet(src)
+        keep_totals(spark, src, store, totals, progress)
+    assert_same(corrections(spark.read.schema(TOTALS).parquet(totals)), LATE_LOAD_CORRECTIONS_SQL, sf001)
+
+
+def test_a_rerun_completes_a_table_that_was_left_half_written(spark, sf001, tmp_path):
+    table = str(tmp_path / "table")
+    whole = station_daily_features(spark.read.parquet(f"{sf001}/station_hours.parquet"), traffic.clean_daily_weather(spark, sf001))
+    # Made up for this test: a run that stopped after the first days of each month.
+    write_partitioned(whole.where(F.dayofmonth("trip_date") <= 10), table, ["trip_date"])
+    assert_same(traffic.station_daily_features(spark, sf001, table), traffic.STATION_DAILY_FEATURES_SQL, sf001)
