@@ -33,11 +33,11 @@ def id_and_text(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     return docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).cast("string").alias("text"))
 
 
-def map_texts(docs: DataFrame, schema: str, kernel: Callable[[list, list], dict]) -> DataFrame:
+def map_texts(docs: DataFrame, schema: str, kernel: Callable[[list, list], dict], slice_bytes: int = 4_000_000) -> DataFrame:
     """Run ``kernel(ids, texts)`` on slices of a (doc_id, text) table.
 
     The kernel returns one list or array per column of ``schema``. A slice
-    holds at most about 4 MB of text, so very long documents never pile up.
+    holds at most about ``slice_bytes`` of text, so very long documents never pile up.
     """
     names = [part.split()[0] for part in schema.split(",")]
 
@@ -47,7 +47,7 @@ def map_texts(docs: DataFrame, schema: str, kernel: Callable[[list, list], dict]
             start, size = 0, 0
             for i, text in enumerate(texts):
                 size += len(text.as_buffer()) if text.is_valid else 0
-                if size > 4_000_000 or i == len(ids) - 1:
+                if size > slice_bytes or i == len(ids) - 1:
                     out = kernel(ids[start:i + 1], texts.slice(start, i + 1 - start).to_pylist())
                     yield pa.RecordBatch.from_pydict({n: out[n] for n in names}, schema=target)
                     start, size = i + 1, 0

@@ -269,7 +269,8 @@ def find_items(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", text_c
             out["doc_values"].append([*map(found.value, found.slots(at, size))])
         return out
 
-    found = map_texts(texts, f"doc_id {kind}, doc_at int, hash bigint, doc_values array<string>", doc_windows)
+    # Each word takes some 200 bytes while its text is read, so slices are small.
+    found = map_texts(texts, f"doc_id {kind}, doc_at int, hash bigint, doc_values array<string>", doc_windows, 1_000_000)
     matches = found.join(wanted, "hash")
 
     def judge(rows: pd.DataFrame) -> pd.DataFrame:
