@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lodestar.operators.series import PRESETS
-from lodestar.operators.series_models import smooth_batch
+from lodestar.operators.series_models import short_batches, smooth_batch
 
 CATEGORIES = ["Macro", "Micro", "Demographic", "Industry", "Finance", "Other"]
 INPUT_WIDTH = {"Yearly": 4, "Quarterly": 4, "Monthly": 12, "Weekly": 1, "Daily": 7, "Hourly": 24}
@@ -96,7 +96,7 @@ def smoothed_states(panel: DataFrame) -> DataFrame:
     alpha, gamma = (rates.ravel() for rates in np.meshgrid(RATE_GRID, RATE_GRID, indexing="ij"))
 
     def run(batches):
-        for rows in batches:
+        for rows in short_batches(batches):
             usable = [y is not None and len(y) > 1 and bool((np.asarray(y, float) > 0).all()) for y in rows["train_values"]]
             found = iter(smooth_batch(rows[usable], alpha, gamma))
             out = []

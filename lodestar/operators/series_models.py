@@ -9,6 +9,7 @@ with others into one group.
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
@@ -83,10 +84,22 @@ def smooth_batch(rows: pd.DataFrame, alpha: np.ndarray, gamma: np.ndarray) -> li
     return out
 
 
+def short_batches(batches: Iterator[pd.DataFrame], most: int = 100_000) -> Iterator[pd.DataFrame]:
+    """Cut batches of series so that each part holds at most about ``most`` values, or one series."""
+    for rows in batches:
+        ends = rows["train_values"].map(lambda y: 0 if y is None else len(y)).cumsum().to_numpy()
+        start = 0
+        while start < len(rows):
+            before = ends[start - 1] if start else 0
+            end = max(start + 1, int(np.searchsorted(ends, before + most, "right")))
+            yield rows.iloc[start:end]
+            start = end
+
+
 def holt_winters(panel: DataFrame, alpha: float = DEFAULT_RATE, gamma: float = DEFAULT_RATE) -> DataFrame:
     """Per series: arrays of levels and of the seasonal indices s[t] for t < n."""
     def run(batches):
-        for rows in batches:
+        for rows in short_batches(batches):
             found = smooth_batch(rows, np.array([alpha]), np.array([gamma]))
             yield pd.DataFrame({"series_id": rows["series_id"], "levels": [levels[0] for levels, _, _ in found],
                                 "seasons": [seasons[0][:levels.shape[1]] for levels, seasons, _ in found]})

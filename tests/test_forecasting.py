@@ -1,4 +1,5 @@
 import numpy as np
+import pandas as pd
 import pytest
 
 from lodestar.operators import forecasters as fcs
@@ -162,3 +163,9 @@ def test_every_series_gets_a_forecast(spark):
     got = {r.series_id: r.forecast for r in fcs.hybrid_forecast(panel).collect()}
     assert len(got["ok"]) == 6 and got["zero"] == [1.0, 2.0, 3.0, 4.0] * 2 and got["short"] == [7.0] * 6
     assert got["none"] is None and got["odd"] is None
+
+
+def test_series_are_smoothed_a_few_at_a_time():
+    rows = pd.DataFrame({"train_values": [[1.0] * n for n in (60, 50, 200, 0, 40, 50)]})
+    parts = [[len(y) for y in part["train_values"]] for part in sm.short_batches(iter([rows]), 100)]
+    assert parts == [[60], [50], [200], [0, 40, 50]]
