@@ -366,15 +366,32 @@ def arima_forecasts(panel: DataFrame, orders: dict | None = None) -> DataFrame:
 def toeplitz_solve(first: np.ndarray, right: np.ndarray) -> np.ndarray:
     """Solve ``T x = right`` for the symmetric positive definite Toeplitz matrix with this first column.
 
-    Levinson's recursion takes time with the square of the length and never holds the matrix.
+    Levinson's recursion finds the first column of the inverse, in time with the
+    square of the length. By the formula of Gohberg and Semencul, that column
+    gives the product of the inverse with anything by Fourier transforms. The
+    matrix is never held.
     """
-    x, forward = np.zeros_like(right), np.zeros(len(first))
-    x[0], forward[0] = right[0] / first[0], 1 / first[0]
-    for k in range(1, len(first)):
-        column, grown = first[k:0:-1], forward[:k + 1]
-        error = column @ forward[:k]
+    n = len(first)
+    forward, column = np.zeros(n), first[::-1].copy()
+    forward[0] = 1 / first[0]
+    for k in range(1, n):
+        error = column[n - 1 - k:n - 1] @ forward[:k]
+        grown = forward[:k + 1]
         forward[:k + 1] = (grown - error * grown[::-1]) / (1 - error * error)
-        x[:k + 1] += np.outer(forward[k::-1], right[k] - column @ x[:k])
+    size = 1 << (2 * n - 1).bit_length()
+    spectrum = lambda v: np.fft.rfft(v, size, axis=0)[:, None]
+    back = lambda v: np.fft.irfft(v, size, axis=0)[:n]
+    lower, upper = spectrum(forward), spectrum(np.append(0.0, forward[:0:-1]))
+    whole = spectrum(np.concatenate([first, np.zeros(size - 2 * n + 1), first[:0:-1]]))
+
+    def inverse(v: np.ndarray) -> np.ndarray:
+        v = np.fft.rfft(v, size, axis=0)
+        parts = [side * np.fft.rfft(back(side.conj() * v), size, axis=0) for side in (lower, upper)]
+        return back(parts[0] - parts[1]) / forward[0]
+
+    x = inverse(right)
+    for _ in range(2):  # what rounding has left
+        x += inverse(right - back(whole * np.fft.rfft(x, size, axis=0)))
     return x
 
 
@@ -450,5 +467,7 @@ def gp_forecasts(panel: DataFrame, mixtures: int = 4, steps: int = 100) -> DataF
                 rows.append((sid, fq) + (r if r else (None, None, None)))
             yield pd.DataFrame(rows, columns=["series_id", "frequency", "mean", "lower", "upper"])
 
-    return panel.select("series_id", "frequency", "train_values", "test_values").mapInPandas(
+    # Long series take much longer and often lie together, so rows are spread evenly.
+    tasks = int(panel.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return panel.select("series_id", "frequency", "train_values", "test_values").repartition(tasks, "series_id").mapInPandas(
         run, "series_id string, frequency string, mean array<double>, lower array<double>, upper array<double>")

@@ -1,3 +1,5 @@
+import time
+
 import numpy as np
 from pyspark.sql import functions as F
 
@@ -36,3 +38,17 @@ def test_process_forecast_depends_on_old_values():
     other = y.copy()
     other[:100] += 30
     assert not np.allclose(gp_fit_forecast(y, 6, 12)[0], gp_fit_forecast(other, 6, 12)[0], atol=1e-3)
+
+
+def test_long_series_need_one_recursion_for_all_right_sides():
+    first = np.exp(-np.arange(3000) / 50.0)
+    first[0] += 1e-4
+    right = np.random.default_rng(1).normal(size=(3000, 40))
+    start = time.process_time()
+    x = toeplitz_solve(first, right)
+    many = time.process_time() - start
+    start = time.process_time()
+    toeplitz_solve(first, right[:, :1])
+    assert many < 10 * (time.process_time() - start)
+    lags = np.abs(np.subtract.outer(np.arange(3000), np.arange(3000)))
+    assert np.abs(first[lags] @ x - right).max() < 1e-8
