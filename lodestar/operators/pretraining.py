@@ -14,11 +14,11 @@ Arrow batches.
 from __future__ import annotations
 
 import hashlib
+from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 MASK = "[MASK]"
 
@@ -78,16 +78,20 @@ def document_examples(doc_id, sentences, copy, max_len=512, max_masks=None, mask
 def pretraining_examples(docs: DataFrame, copies: int = 5, max_len: int = 512, max_masks: int | None = None,
                          seed: int = 42) -> DataFrame:
     """``docs``: (doc_id, sentences array<array<string>> in order) -> one row per example."""
-    expanded = docs.select("doc_id", "sentences", F.explode(F.sequence(F.lit(0), F.lit(copies - 1))).alias("copy"))
+    names = ["doc_id", "copy", "example_no", "len_a", "tokens", "mask_positions", "mask_labels", "swapped"]
+    kinds = [pa.string(), pa.int32(), pa.int32(), pa.int32(), pa.list_(pa.string()), pa.list_(pa.int32()), pa.list_(pa.string()), pa.int32()]
 
-    def run(batches):
-        cols = ["doc_id", "copy", "example_no", "len_a", "tokens", "mask_positions", "mask_labels", "swapped"]
-        for pdf in batches:
-            rows = []
-            for d, sents, c in zip(pdf["doc_id"], pdf["sentences"], pdf["copy"]):
-                rows += document_examples(d, [list(s) for s in sents], int(c), max_len, max_masks, seed=seed)
-            yield pd.DataFrame(rows, columns=cols)
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # Only one document at a time becomes Python text, and its examples leave before the next ones are made.
+        for batch in batches:
+            for doc_id, sentences in zip(*batch.columns, strict=True):
+                doc_id, sentences = doc_id.as_py(), sentences.as_py()
+                for copy in range(copies):
+                    rows = document_examples(doc_id, sentences, copy, max_len, max_masks, seed=seed)
+                    for start in range(0, len(rows), 500):
+                        columns = zip(*rows[start:start + 500], strict=True)
+                        yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, kinds, strict=True)], names)
 
-    return expanded.mapInPandas(
+    return docs.select("doc_id", "sentences").mapInArrow(
         run, "doc_id string, copy int, example_no int, len_a int, tokens array<string>, "
              "mask_positions array<int>, mask_labels array<string>, swapped int")

@@ -1,6 +1,8 @@
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from lodestar.operators import pretraining as pt
 from lodestar.operators import qa
 from lodestar.plans import papers
 from lodestar.sources import read_table
@@ -151,3 +153,12 @@ def test_seed_pieces_are_all_frequent_substrings(spark):
     assert got == {p: n for p, n in count.items() if len(p) == 1 or n >= least}
     ranked, _ = sw.train_unigram(table, size=12)
     assert {p for p, _ in ranked} >= {c for w in words for c in w}
+
+
+def test_examples_leave_document_by_document(spark, monkeypatch):
+    docs = spark.createDataFrame([(f"d{i}", [["a", "b"], ["c"]]) for i in range(50)], "doc_id string, sentences array<array<string>>")
+    kept = {}
+    monkeypatch.setattr(type(docs), "mapInArrow", lambda self, run, schema: kept.update(run=run) or self)
+    pt.pretraining_examples(docs, copies=2)
+    batch = pa.RecordBatch.from_pylist([{"doc_id": r.doc_id, "sentences": r.sentences} for r in docs.collect()])
+    assert [b.num_rows for b in kept["run"](iter([batch]))] == [1] * 100
