@@ -1,7 +1,7 @@
 import numpy as np
 import pytest
 
-from lodestar.operators.nearest import nearest_rows
+from lodestar.operators.nearest import Cuts, gaps, nearest_rows, search
 from lodestar.plans import credit_history
 from lodestar.sources.tables import read_table
 
@@ -28,6 +28,29 @@ def test_neighbours_equal_all_comparisons(spark):
     assert nearest_rows(table.limit(0), table, "id", ["a"], 2).count() == 0
 
 
+def test_most_points_are_never_compared():
+    rng = np.random.default_rng(3)
+    points, asked = rng.normal(0.5, 0.15, (40_000, 6)), rng.normal(0.5, 0.15, (300, 6))
+    found = [np.concatenate(c) for c in zip(*search(asked, np.full(300, np.inf), points, np.arange(40_000), 5), strict=True)]
+    farthest = np.zeros(300)
+    np.maximum.at(farthest, found[0], found[2])
+    every = np.sort(np.sqrt(((asked[:, None] - points[None]) ** 2).sum(2)), axis=1)[:, 4]
+    assert np.allclose(farthest, every, atol=1e-12)
+    cuts = Cuts(points, 200)
+    boxes = cuts.box(points)
+    low, high = (np.array([f(points[boxes == b], axis=0) for b in range(cuts.boxes)]) for f in (np.min, np.max))
+    assert (gaps(asked, low, high) <= farthest[:, None]).mean() < 0.2
+
+
+def test_a_crowd_at_one_place_is_compared_too(spark):
+    points = [(i, 0.5, 0.5) for i in range(300)] + [(300 + i, i / 50, 0.1) for i in range(50)]
+    asked = [(1000 + i, 0.5, 0.5 + i / 10_000) for i in range(200)]
+    tables = [spark.createDataFrame(rows, "id bigint, a double, b double") for rows in (asked, points)]
+    got = nearest_rows(*tables, "id", ["a", "b"], 3, size=20).collect()
+    plain = [[(i, at) for i, *at in rows] for rows in (asked, points)]
+    assert sorted(map(tuple, got)) == by_hand(*plain, 3, False)
+
+
 def test_comparable_applicants_are_the_nearest(spark, sf001, odd_dir):
     for folder in (sf001, odd_dir):
         apps = read_table(spark, folder, "applications").toPandas().drop_duplicates("sk_id_curr")
