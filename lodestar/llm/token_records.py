@@ -74,7 +74,7 @@ def write_tokens(docs: DataFrame, path: str, id_col: str = "doc_id", text_col: s
 
     def records(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = shared.value
-        for part in text_slices(batches):
+        for part in text_slices(batches, size=2_000_000):
             ids, ends = encoder.encode(part.column(1))
             width = ids.dtype.itemsize
             data, end, cuts = ids.tobytes(), end_id.to_bytes(width, "little"), (ends * width).tolist()

@@ -49,11 +49,12 @@ class _Pieces(dict):
 class WordEncoder:
     """Encodes with a tokenizer whose tokens never span white space.
 
-    A limit on the remembered words bounds the memory; beyond it they are
-    forgotten and learned anew. Special tokens' strings in a text are ordinary text.
+    Most different words are rare, so a limit on the remembered ones bounds the
+    memory at little cost: beyond it, only those of the latest texts are kept,
+    which hold the frequent words. Special tokens' strings in a text are ordinary text.
     """
 
-    def __init__(self, definition: str, remembered: int = 1_000_000):
+    def __init__(self, definition: str, remembered: int = 250_000):
         self.definition, self.remembered = definition, remembered
         self._tokenizer = None
 
@@ -87,9 +88,8 @@ class WordEncoder:
         """The token ids of all texts in a row, and where each text begins and ends; a null text has none."""
         if self._tokenizer is None:
             self._start()
-        for known in (self._known, self._pieces):
-            if len(known) > self.remembered:
-                known.clear()
+        if len(self._pieces) > self.remembered:
+            self._pieces.clear()
         words = pc.ascii_split_whitespace(texts.fill_null(""))
         coded = words.flatten().dictionary_encode()
         distinct = coded.dictionary.to_numpy(zero_copy_only=False).tolist()  # much faster than to_pylist
@@ -97,6 +97,8 @@ class WordEncoder:
         if new:
             self._learn(new)
         packed = pa.array([*map(self._known.__getitem__, distinct)], pa.large_binary()).take(coded.indices)
+        if len(self._known) > self.remembered:
+            self._known = {w: self._known[w] for w in distinct}
         _, offsets, data = packed.buffers()
         ends = np.frombuffer(offsets, np.int64, len(packed) + 1)[words.offsets.to_numpy()] // self.dtype.itemsize
         return np.frombuffer(data or b"", self.dtype, int(ends[-1])), ends

@@ -4,11 +4,13 @@ import os
 import zlib
 
 import numpy as np
+import pyarrow as pa
 from tokenizers import Tokenizer
 
 from lodestar.llm.sharding import assign_shards
 from lodestar.llm.token_records import index_tokens, read_document, write_tokens
 from lodestar.llm.warc import read_archives, record_bytes, salvage, write_archives
+from lodestar.llm.word_encoder import WordEncoder, definition
 from lodestar.session import run_dir
 
 
@@ -85,3 +87,12 @@ def test_copies_stay_together_up_to_a_fair_share(spark):
         sizes = got.groupby("shard")["size"].sum()
         assert len(got) == len(rows) and len(sizes) == 7 and sizes.max() - sizes.min() < 0.001 * sizes.mean()
         assert (got.groupby("text_crc32")["shard"].nunique() == 1).all()
+
+
+def test_few_words_are_remembered_after_each_text():
+    texts = [f"the word{n} and the other{n}, once" for n in range(9)]
+    short, long = WordEncoder(definition(), 5), WordEncoder(definition())
+    for text in texts * 2:
+        ids = [e.encode(pa.array([text]))[0].tolist() for e in (short, long)]
+        assert ids[0] == ids[1] and len(short._known) <= 5
+    assert len(long._known) == 21
