@@ -25,7 +25,7 @@ def _best(pairs: DataFrame, k: int) -> DataFrame:
     return pairs.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
 
 
-def similar_items(uses: DataFrame, user: str, item: str, k: int = 10, busy: int = 200, block: int = 2000) -> DataFrame:
+def similar_items(uses: DataFrame, user: str, item: str, k: int = 10, busy: int = 1000, block: int = 2000) -> DataFrame:
     """For every item the ``k`` others that share most of its users: ``item, rank, similar, similarity``.
 
     Similarity is the number of users of both over that of users of either.
@@ -35,22 +35,28 @@ def similar_items(uses: DataFrame, user: str, item: str, k: int = 10, busy: int
     ``busy``: users with more items than this are compared by classes of items,
     ``block`` classes at a time.
     """
-    uses = uses.select(F.col(user).alias("user"), F.col(item).alias("item")).dropna().distinct()
+    uses = uses.select(F.col(user).alias("user"), F.col(item).alias("item")).dropna().distinct().checkpoint()
     sizes = uses.groupBy("item").agg(F.count("*").alias("size"))
     numbers = dense_index(sizes, [F.col("item")], "no").checkpoint()
-    rows = uses.join(numbers, "item").select("user", "no")
-    many = rows.groupBy("user").agg(F.count("*").alias("n")).where(F.col("n") > busy).select("user").checkpoint()
+    rows = uses.join(numbers, "item").select("user", "no", "size")
+    many = uses.groupBy("user").agg(F.count("*").alias("n")).where(F.col("n") > busy).select("user")
+    many = dense_index(many, [F.col("user")], "user_no").checkpoint()
     few = rows.join(many, "user", "left_anti") if many.limit(1).count() else rows
 
-    lists = few.groupBy("user").agg(F.sort_array(F.collect_list("no")).alias("items"))  # ``busy`` numbers at most
-    pairs = (lists.select("items", F.posexplode("items").alias("at", "a"))
-             .select("a", F.explode(F.slice("items", F.col("at") + 2, F.size("items"))).alias("b"))
-             .groupBy("a", "b").agg(F.count("*").alias("shared")))
-    side = lambda name: numbers.select(F.col("no").alias(name), F.col("size").alias(f"size_{name}"))
-    pairs = pairs.join(side("a"), "a").join(side("b"), "b")
+    # Pairs are counted where the rarer of both items is, so that no task gets all users of a favourite.
+    # Each item is sent the rest of a user's list, which takes much less room than single pairs.
+    packed = F.shiftleft("size", 32).bitwiseOR(F.col("no").cast("bigint"))  # one number takes a quarter of a struct's room
+    lists = few.groupBy("user").agg(F.sort_array(F.collect_list(packed)).alias("items"))  # ``busy`` items at most
+    halves = lambda c, name: [F.shiftright(c, 32).alias(f"size_{name}"), F.col(c).bitwiseAND(F.lit(2**31 - 1).cast("bigint")).cast("int").alias(name)]
+    pairs = (lists.select("items", F.posexplode("items").alias("at", "own"))
+             .select(*halves("own", "a"), F.slice("items", F.col("at") + 2, F.size("items")).alias("others"))
+             .where(F.size("others") > 0).repartition("a")
+             .select("a", "size_a", F.explode("others").alias("other"))
+             .groupBy("a", "size_a", "other").agg(F.count("*").alias("shared"))
+             .select("a", "size_a", *halves("other", "b"), "shared"))
     if few is not rows:
-        heavy = (rows.join(many, "user", "left_semi").groupBy("no")
-                 .agg(F.sort_array(F.collect_list("user")).alias("users")).checkpoint())
+        heavy = (rows.join(many, "user").groupBy("no")
+                 .agg(F.sort_array(F.collect_list("user_no")).alias("users")).checkpoint())
         held = lambda name: heavy.select(F.col("no").alias(name), F.col("users").alias(f"users_{name}"))
         both = F.size(F.array_intersect("users_a", "users_b"))
         pairs = (pairs.join(held("a"), "a", "left").join(held("b"), "b", "left")

@@ -35,6 +35,13 @@ def test_busy_users_and_an_item_of_everyone_lose_no_pair(spark):
     assert similar_items(uses.limit(0), "who", "what").count() == 0
 
 
+def test_pairs_are_counted_without_a_join(spark, capsys):
+    uses = spark.createDataFrame([(f"u{n % 7}", f"i{n}") for n in range(50)], "who string, what string")
+    similar_items(uses, "who", "what").explain("extended")
+    optimized = capsys.readouterr().out.split("== Optimized Logical Plan ==")[1].split("== Physical Plan ==")[0]
+    assert optimized.count("Join ") == 3  # numbers for items, and both names at the end
+
+
 def test_similar_tracks_match_sql(spark, sf001, odd_dir):
     for folder in (sf001, odd_dir):
         assert_same(listening.similar_tracks(spark, folder), listening.SIMILAR_TRACKS_SQL, folder)
