@@ -115,5 +115,6 @@ def test_sentiment_mix_labels(spark):
 
 def test_chart_model_runs(spark, sf001):
     out = songs.lyrics_popularity_model(spark, sf001)
+    assert not [f for f in out.inputFiles() if "lyrics" in f]  # lyrics are scored once, not again for the result
     tracks = spark.read.parquet(f"{sf001}/tracks.parquet")
     assert out.count() == tracks.count()
