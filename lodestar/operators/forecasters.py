@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -95,20 +96,24 @@ def smoothed_states(panel: DataFrame) -> DataFrame:
     """
     alpha, gamma = (rates.ravel() for rates in np.meshgrid(RATE_GRID, RATE_GRID, indexing="ij"))
 
+    def best(rows: pd.DataFrame) -> pd.DataFrame:
+        usable = [y is not None and len(y) > 1 and bool((np.asarray(y, float) > 0).all()) for y in rows["train_values"]]
+        found = iter(smooth_batch(rows[usable], alpha, gamma))
+        out = []
+        for ok in usable:
+            if ok:
+                levels, seasons, errors = next(found)
+                k = int(errors.argmin())
+                # Copies, as a row of the array would keep the states of all other rates in memory.
+                out.append((alpha[k], gamma[k], levels[k].copy(), seasons[k].copy()))
+            else:
+                out.append((None, None, None, None))
+        return rows.assign(**{name: list(c) for name, c in zip(("alpha", "gamma", "levels", "seasons"), zip(*out, strict=True), strict=True)}
+                           if out else {"alpha": [], "gamma": [], "levels": [], "seasons": []})
+
     def run(batches):
         for rows in short_batches(batches):
-            usable = [y is not None and len(y) > 1 and bool((np.asarray(y, float) > 0).all()) for y in rows["train_values"]]
-            found = iter(smooth_batch(rows[usable], alpha, gamma))
-            out = []
-            for ok in usable:
-                if ok:
-                    levels, seasons, errors = next(found)
-                    best = int(errors.argmin())
-                    out.append((alpha[best], gamma[best], levels[best], seasons[best]))
-                else:
-                    out.append((None, None, None, None))
-            yield rows.assign(**{name: list(c) for name, c in zip(("alpha", "gamma", "levels", "seasons"), zip(*out, strict=True), strict=True)}
-                              if out else {"alpha": [], "gamma": [], "levels": [], "seasons": []})
+            yield best(rows)
 
     return panel.mapInPandas(run, _schema(panel) + ", alpha double, gamma double, levels array<double>, seasons array<double>")
 
@@ -117,11 +122,16 @@ def _schema(df: DataFrame) -> str:
     return ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in df.schema)
 
 
-def normal_equations(states: DataFrame) -> DataFrame:
-    """Per frequency: sums of X'X and X'Y over every normalised window, as flat arrays."""
+def normal_equations(states: DataFrame, rows: int = 100) -> DataFrame:
+    """Per frequency: sums of X'X and X'Y over every normalised window, as flat arrays.
+
+    ``rows`` series at a time are turned into NumPy arrays.
+    """
+    kind = pa.schema([("frequency", pa.string()), ("xtx", pa.list_(pa.float64())), ("xty", pa.list_(pa.float64())), ("n", pa.int64())])
+
     def run(batches):
         acc = {}
-        for pdf in batches:
+        for pdf in (batch.slice(start, rows).to_pandas() for batch in batches for start in range(0, batch.num_rows, rows)):
             for fq, cat, y, lv, s in zip(pdf["frequency"], pdf["category"], pdf["train_values"],
                                          pdf["levels"], pdf["seasons"]):
                 if lv is None or fq not in PRESETS:
@@ -136,10 +146,10 @@ def normal_equations(states: DataFrame) -> DataFrame:
                 Y = np.array([y[t + 1:t + 1 + h] / s[t + 1:t + 1 + h] / lv[t] for t in ts])
                 xtx, xty, cnt = acc.get(fq, (0.0, 0.0, 0))
                 acc[fq] = (xtx + X.T @ X, xty + X.T @ Y, cnt + len(ts))
-        rows = [(fq, np.ravel(a).tolist(), np.ravel(b).tolist(), c) for fq, (a, b, c) in acc.items()]
-        yield pd.DataFrame(rows, columns=["frequency", "xtx", "xty", "n"])
+        sums = [(fq, np.ravel(a).tolist(), np.ravel(b).tolist(), c) for fq, (a, b, c) in acc.items()]
+        yield pa.RecordBatch.from_pylist([dict(zip(kind.names, row, strict=True)) for row in sums], kind)
 
-    parts = states.select("frequency", "category", "train_values", "levels", "seasons").mapInPandas(
+    parts = states.select("frequency", "category", "train_values", "levels", "seasons").mapInArrow(
         run, "frequency string, xtx array<double>, xty array<double>, n long")
     # Sum the per-partition arrays element-wise across partitions.
     a = parts.select("frequency", F.posexplode("xtx").alias("i", "v")).groupBy("frequency", "i").agg(F.sum("v").alias("v"))
@@ -173,7 +183,7 @@ def hybrid_forecast(panel: DataFrame, ridge: float = 1.0) -> DataFrame:
     series without values or of an unknown frequency has a NULL forecast.
     """
     states = smoothed_states(panel).checkpoint()
-    heads, columns = solve_heads(normal_equations(states), ridge), panel.columns
+    heads = solve_heads(normal_equations(states), ridge)
 
     def forecast(fq, cat, y, levels, seasons) -> list[float] | None:
         if fq not in PRESETS or y is None or not len(y):
@@ -182,13 +192,21 @@ def hybrid_forecast(panel: DataFrame, ridge: float = 1.0) -> DataFrame:
         n, width = len(y), INPUT_WIDTH[fq]
         if levels is None or fq not in heads or n < width:
             return y[-min(m, n):][np.arange(h) % min(m, n)].tolist()
-        levels, seasons = np.asarray(levels, float), np.asarray(seasons, float)
+        levels, seasons = np.asarray(levels, float), np.asarray(seasons, float)[-n - m:]
         z = _features(y, levels, seasons, n - 1, width, _cat_vec(cat)) @ heads[fq]
         return np.maximum(0.0, z * levels[-1] * seasons[n + np.arange(h) % m]).tolist()
 
-    def run(batches):
-        for rows in batches:
-            read = (rows[c] for c in ("frequency", "category", "train_values", "levels", "seasons"))
-            yield rows[columns].assign(forecast=[forecast(*row) for row in zip(*read, strict=True)])
+    @F.pandas_udf("array<double>")
+    def forecasts(fq: pd.Series, cat: pd.Series, y: pd.Series, levels: pd.Series, seasons: pd.Series) -> pd.Series:
+        return pd.Series([forecast(*row) for row in zip(fq, cat, y, levels, seasons, strict=True)], dtype=object)
+
+    def last(name: str, n: int):
+        return F.slice(name, F.greatest(F.size(name) - n + 1, F.lit(1)), n)
 
-    return states.drop("alpha", "gamma").mapInPandas(run, _schema(panel) + ", forecast array<double>")
+    # A forecast needs only the last window and season, so no whole series goes to Python again.
+    cycle = max(m for m, _ in PRESETS.values())
+    recent = max(cycle, *INPUT_WIDTH.values())
+    # Marked as not deterministic so that a filter on the forecast does not make it twice.
+    made = forecasts.asNondeterministic()("frequency", "category", last("train_values", recent), last("levels", recent),
+                                          last("seasons", recent + cycle))
+    return states.select(*panel.columns, made.alias("forecast"))

@@ -6,6 +6,7 @@ from lodestar.operators import forecasters as fcs
 from lodestar.operators import series as ser
 from lodestar.operators import series_models as sm
 from lodestar.plans import forecasting as fc
+from lodestar.sources.tables import read_table
 from tests.oracle import assert_same
 
 CASES = [
@@ -169,3 +170,10 @@ def test_series_are_smoothed_a_few_at_a_time():
     rows = pd.DataFrame({"train_values": [[1.0] * n for n in (60, 50, 200, 0, 40, 50)]})
     parts = [[len(y) for y in part["train_values"]] for part in sm.short_batches(iter([rows]), 100)]
     assert parts == [[60], [50], [200], [0, 40, 50]]
+
+
+def test_shared_model_is_the_same_however_few_series_are_held_at_once(spark, sf001):
+    states = fcs.smoothed_states(read_table(spark, sf001, "series_panel")).checkpoint()
+    one, many = (fcs.solve_heads(fcs.normal_equations(states, rows)) for rows in (1, 1000))
+    assert one and one.keys() == many.keys()
+    assert all(np.allclose(one[name], many[name]) for name in one)
